@@ -17,6 +17,18 @@ from pyspark.sql.types import ArrayType, StructType
 from sluice.functions.text import strip_spaces_tabs
 
 
+def expand_once(df: DataFrame, struct: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` plus the fields of ``struct`` as columns, computed once per row.
+
+    The struct passes through a one-element generator. Filters on its fields
+    then stay above the generator; without it the optimizer pushes them below
+    the projection and evaluates a parsing expression (``from_csv``,
+    ``from_json``, ``from_xml``) again for every field a filter mentions. A
+    NULL struct gives a row of NULLs, so no row is lost.
+    """
+    return df.select(*keep, F.inline(F.array(struct)))
+
+
 def lift_paths(df: DataFrame, paths: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Select dotted struct paths as top-level columns named by the mapping keys."""
     return df.select(*keep, *[F.col(path).alias(alias) for alias, path in paths.items()])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from sluice.operators.nested import explode_array, lift_paths
+from sluice.operators.nested import expand_once, explode_array, lift_paths
 from sluice.session import work_dir
 from sluice.sources.files import read_files, write_files
 from sluice.sources.tables import read_table
@@ -40,8 +40,7 @@ ARRAY_SCHEMA = StructType(_parents() + [StructField("Employees", ArrayType(EMPLO
 def staff_docs(spark: SparkSession, tables: str, shape: str, schema: StructType) -> DataFrame:
     """Staff documents of one shape, parsed: doc_id plus the document's fields."""
     docs = read_table(spark, tables, "staff_docs").filter(F.col("shape") == shape)
-    return docs.select("doc_id", F.from_json("doc", schema, {"mode": "PERMISSIVE"}).alias("d")).select(
-        "doc_id", "d.*")
+    return expand_once(docs, F.from_json("doc", schema, {"mode": "PERMISSIVE"}), ["doc_id"])
 
 
 def staff_flat_projection(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,7 +90,7 @@ def product_options(docs: DataFrame) -> DataFrame:
     The pairs are the product of two small per-document arrays; a document
     with either list empty or missing gives no rows.
     """
-    p = docs.select(F.from_json("doc", PRODUCT_SCHEMA, {"mode": "PERMISSIVE"}).alias("p")).select("p.*")
+    p = expand_once(docs, F.from_json("doc", PRODUCT_SCHEMA, {"mode": "PERMISSIVE"}))
     b = p.select("*", F.explode("batters.batter").alias("b"))
     bt = b.select("*", F.explode("topping").alias("t"))
     return bt.select(F.col("b.id").alias("batters_id"), F.col("b.type").alias("batters_type"),

@@ -19,22 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.nested import expand_once
+
 
 def _ddl(names: Sequence[str]) -> str:
     return ", ".join(f"`{n.replace('`', '``')}` STRING" for n in names)
 
 
-def quoted_fields(line: Column, names: Sequence[str], sep: str = ",") -> list[Column]:
-    """Columns for ``names`` cut from ``line`` with CSV quoting rules.
-
-    Empty fields (quoted or not) come back NULL; spaces are kept.
-    """
-    opts = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    parsed = F.from_csv(line, _ddl(names), opts)
-    return [F.nullif(parsed.getField(n), F.lit("")).alias(n) for n in names]
-
-
 def split_fields(line: Column, names: Sequence[str], sep: str, empty_as_null: bool) -> list[Column]:
     """Columns for ``names`` cut from ``line`` at every ``sep`` (quotes ignored).
 
@@ -53,11 +44,17 @@ def split_fields(line: Column, names: Sequence[str], sep: str, empty_as_null: bo
 
 def parse_quoted(lines: DataFrame, names: Sequence[str], text_col: str = "line",
                  keep: Sequence[str] = ("line_id",), sep: str = ",") -> DataFrame:
-    """Parse CSV-quoted lines into ``keep`` columns plus one string column per name."""
-    return lines.select(*keep, *quoted_fields(F.col(text_col), names, sep))
+    """Parse CSV-quoted lines into ``keep`` columns plus one string column per name.
+
+    Each line is parsed once, however many fields later filters look at.
+    """
+    opts = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = expand_once(lines, F.from_csv(F.col(text_col), _ddl(names), opts), keep)
+    return parsed.select(*keep, *[F.nullif(F.col(f"`{n}`"), F.lit("")).alias(n) for n in names])
 
 
 def parse_split(lines: DataFrame, names: Sequence[str], sep: str, text_col: str = "line",
                 keep: Sequence[str] = ("line_id",), empty_as_null: bool = False) -> DataFrame:
     """Parse lines by cutting at every ``sep`` into ``keep`` plus the named columns."""
-    return lines.select(*keep, *split_fields(F.col(text_col), names, sep, empty_as_null))
+    return expand_once(lines, F.struct(*split_fields(F.col(text_col), names, sep, empty_as_null)), keep)
