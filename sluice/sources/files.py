@@ -75,9 +75,11 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
 
     ``num_files`` compacts the output to that many files per folder; it adds a
     shuffle so the upstream work stays parallel, and is meant for small
-    deliveries only. With ``partition_by`` rows are first clustered on the
-    partition columns, so each folder receives one file per task that holds it
-    rather than one per input partition.
+    deliveries only. With ``partition_by`` rows are rebalanced on the partition
+    columns: a folder's rows normally meet in one task (one file per folder),
+    while adaptive execution splits a folder that outgrows the advisory
+    partition size over several tasks, so one hot folder cannot stall the
+    write.
     """
     fmt = fmt.lower()
     opts: dict[str, str] = {}
@@ -92,10 +94,7 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
     if num_files is not None:
         df = df.repartition(num_files)
     elif partition_by:
-        # An explicit count keeps adaptive execution from folding the write
-        # into a few tasks; each folder's rows still meet in one task.
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        df = df.repartition(n, *partition_by)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(spark_format(fmt)).mode(mode).options(**opts)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
