@@ -13,8 +13,9 @@ funnelling the table through one task:
 
 Rows that tie on the order columns take consecutive positions; which of them
 gets which is arbitrary, so callers order by a key that makes ties identical
-rows (or unique). A hot key lands in one range partition, which then sorts on
-its own; the sort spills to disk rather than failing.
+rows (or unique). Rows of a heavy key are spread over range partitions by a
+hash of the whole row; only exact copies stay together, and a partition's sort
+spills to disk rather than failing.
 """
 
 from __future__ import annotations
@@ -43,8 +44,12 @@ def with_row_index(df: DataFrame, order_by: Sequence[str], name: str = "ID",
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = list(df.columns)
-    tagged = (df.repartitionByRange(_partitions(df, num_partitions), *order_by)
-                .sortWithinPartitions(*order_by)
+    # A hash of the whole row breaks ties, so a heavy key whose rows differ
+    # spreads over several range partitions; positions still follow order_by.
+    tie = F.xxhash64(*[F.col(f"`{c}`") for c in cols]).alias("_tie")
+    tagged = (df.select("*", tie)
+                .repartitionByRange(_partitions(df, num_partitions), *order_by, "_tie")
+                .sortWithinPartitions(*order_by, "_tie")
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id()))
     tagged = tagged.checkpoint(eager=True)
