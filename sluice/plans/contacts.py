@@ -66,7 +66,7 @@ def paired_export(spark: SparkSession, tables: str, n: int = 500, path: str | No
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating each job's rows; used by the tests.
+# Expected rows of each job as SQL (DuckDB dialect); the tests compare the jobs with them.
 
 CONTACT_FIELDS_SQL = ("first_name, last_name, company_name, address, city, state, zip, age, phone1, "
                       "phone2, email, web")

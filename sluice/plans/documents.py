@@ -107,7 +107,7 @@ def product_options_flatten(spark: SparkSession, tables: str, path: str | None =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating each job's rows; used by the tests.
+# Expected rows of each job as SQL (DuckDB dialect); the tests compare the jobs with them.
 
 _PARENTS_SQL = ("json_extract_string(doc, '$.Place') AS Place, json_extract_string(doc, '$.Native') AS Native, "
                 "json_extract_string(doc, '$.Nationality') AS Nationality")

@@ -55,7 +55,7 @@ def provider_contacts_normalize(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating each job's rows; used by the tests.
+# Expected rows of each job as SQL (DuckDB dialect); the tests compare the jobs with them.
 
 # The extract's 43 columns, in file order (the header line carries the same names).
 PROVIDER_FIELDS = (

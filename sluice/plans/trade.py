@@ -256,7 +256,7 @@ def date_gap(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Expected rows of each job as SQL (DuckDB dialect, tables registered as views under their names).
 # Each statement states the rows a job must return; the tests compare them.
 
 # Trade rows: drop blank lines and header copies, mask commas inside quotes,

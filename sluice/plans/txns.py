@@ -215,7 +215,7 @@ def credit_sales_to_xml(spark: SparkSession, tables: str, path: str | None = Non
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating each job's rows; used by the tests.
+# Expected rows of each job as SQL (DuckDB dialect); the tests compare the jobs with them.
 
 ALL_TXNS_SQL = "SELECT txnno, txndate, value, amount, category, product, city, state, spendby FROM txns"
 TXN_FIELDS_SQL = "txnno, txndate, value, amount, category, product, city, state, spendby"
