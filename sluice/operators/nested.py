@@ -49,6 +49,19 @@ def explode_array(df: DataFrame, col: str, alias: str | None = None, *,
     return df.select(*rest, gen.alias(alias))
 
 
+def explode_cross(df: DataFrame, cols: Mapping[str, str], *, outer: bool = False) -> DataFrame:
+    """Per-row product of independent arrays: one row per combination of one
+    element from each array in ``cols`` (array column -> element alias).
+
+    The product is bounded by the sizes of one row's arrays. Without ``outer``
+    a row with any NULL or empty array gives no rows.
+    """
+    out = df
+    for col, alias in cols.items():
+        out = out.select("*", (F.explode_outer(col) if outer else F.explode(col)).alias(alias))
+    return out
+
+
 def expand_struct(df: DataFrame, col: str, keep: Sequence[str] = ()) -> DataFrame:
     """Turn every field of struct ``col`` into a column, after ``keep``."""
     return df.select(*keep, f"{col}.*")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from sluice.operators.nested import expand_once, explode_array, lift_paths
+from sluice.operators.nested import expand_once, explode_array, explode_cross, lift_paths
 from sluice.session import work_dir
 from sluice.sources.files import read_files, write_files
 from sluice.sources.tables import read_table
@@ -91,8 +91,7 @@ def product_options(docs: DataFrame) -> DataFrame:
     with either list empty or missing gives no rows.
     """
     p = expand_once(docs, F.from_json("doc", PRODUCT_SCHEMA, {"mode": "PERMISSIVE"}))
-    b = p.select("*", F.explode("batters.batter").alias("b"))
-    bt = b.select("*", F.explode("topping").alias("t"))
+    bt = explode_cross(p, {"batters.batter": "b", "topping": "t"})
     return bt.select(F.col("b.id").alias("batters_id"), F.col("b.type").alias("batters_type"),
                      F.col("t.id").alias("topping_id"), F.col("t.type").alias("topping_type"),
                      "id", "name", "ppu")

@@ -15,8 +15,6 @@ into double.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from sluice.functions.dates import days_between, iso_date_text, strict_date
 from sluice.functions.numbers import sum_plain_decimal
 from sluice.functions.text import text_part
+from sluice.operators.sql import sql_over_views
 from sluice.operators.filters import any_field_equals, tag_routes
 from sluice.sources.delimited import parse_quoted, parse_split
 from sluice.sources.tables import read_table
@@ -164,16 +163,8 @@ GROUP BY Direction, Weekday, Year, Value
 
 
 def _sql_over_view(df: DataFrame, sql: str) -> DataFrame:
-    """Run ``sql`` with ``{view}`` bound to ``df`` as a temporary view."""
-    spark = df.sparkSession
-    view = f"trade_rows_{uuid.uuid4().hex}"
-    df.createOrReplaceTempView(view)
-    try:
-        out = spark.sql(sql.format(view=view))
-        out.schema  # resolve now so the view may go
-    finally:
-        spark.catalog.dropTempView(view)
-    return out
+    """Run ``sql`` with ``{view}`` bound to ``df``."""
+    return sql_over_views(df.sparkSession, sql, view=df)
 
 
 def dollar_sum_sql(spark: SparkSession, tables: str) -> DataFrame:

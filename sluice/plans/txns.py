@@ -8,8 +8,6 @@ spaces and tabs count and NULL never matches. Repeated rows stay repeated.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sluice.functions.numbers import sum_plain_decimal
 from sluice.functions.text import before_first, flag, strip_spaces, text_part
 from sluice.operators.ordering import with_row_index
+from sluice.operators.sql import sql_over_views
 from sluice.session import work_dir
 from sluice.sources.files import read_files, write_files
 from sluice.sources.tables import read_table
@@ -38,15 +37,8 @@ def txns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _sql_over_view(df: DataFrame, sql: str) -> DataFrame:
-    spark = df.sparkSession
-    view = f"txns_{uuid.uuid4().hex}"
-    df.createOrReplaceTempView(view)
-    try:
-        out = spark.sql(sql.format(view=view))
-        out.schema
-    finally:
-        spark.catalog.dropTempView(view)
-    return out
+    """Run ``sql`` with ``{view}`` bound to ``df``."""
+    return sql_over_views(df.sparkSession, sql, view=df)
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:

@@ -101,20 +101,31 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
     writer.save(path)
 
 
-def read_files(spark: SparkSession, path: str, fmt: str, schema: StructType | str, *,
-               header: bool = False, row_tag: str = "row",
+def read_files(spark: SparkSession, path: str, fmt: str, schema: StructType | str | None, *,
+               header: bool = False, row_tag: str = "row", infer: bool = False,
                options: dict[str, str] | None = None) -> DataFrame:
-    """Read ``path`` in ``fmt`` with a declared schema (no inference pass)."""
+    """Read ``path`` in ``fmt``.
+
+    With a declared ``schema`` there is no inference pass and values keep
+    their text (leading zeros, partition values such as '03'). Without one,
+    CSV columns take their names from the header and stay strings unless
+    ``infer`` asks for a sampling pass that guesses types.
+    """
     fmt = fmt.lower()
     opts: dict[str, str] = {}
     if fmt == "csv":
         opts.update(CSV_READ_OPTIONS)
         opts["header"] = "true" if header else "false"
+        if schema is None:
+            opts["inferSchema"] = "true" if infer else "false"
     elif fmt == "xml":
         opts.update(XML_READ_OPTIONS)
         opts["rowTag"] = row_tag
     opts.update(options or {})
-    return spark.read.format(spark_format(fmt)).schema(schema).options(**opts).load(path)
+    reader = spark.read.format(spark_format(fmt)).options(**opts)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:

@@ -73,3 +73,13 @@ def test_formats_do_not_change_rows(spark, small_tables, scratch):
     b = trade_files.consolidate(spark, rows, trade_files.ConsolidationConfig(legs=swapped),
                                 root=f"{scratch}/b").union
     assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
+
+
+def test_csv_names_from_header_and_opt_in_inference(spark, scratch):
+    df = spark.createDataFrame([("007", "1.5"), ("010", "2")], "zip string, amount string")
+    write_files(df, f"{scratch}/h", "csv", header=True)
+    named = read_files(spark, f"{scratch}/h", "csv", None, header=True)
+    assert named.dtypes == [("zip", "string"), ("amount", "string")]
+    assert sorted(r.zip for r in named.collect()) == ["007", "010"]
+    inferred = read_files(spark, f"{scratch}/h", "csv", None, header=True, infer=True)
+    assert dict(inferred.dtypes)["amount"] == "double"

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.filters import any_field_equals, route, tag_routes
-from sluice.operators.nested import (explode_packed, flatten_struct, split_to_columns,
-                                     unpivot_struct)
+from sluice.operators.nested import (explode_cross, explode_packed, flatten_struct,
+                                     split_to_columns, unpivot_struct)
 from sluice.operators.ordering import first_rows_indexed, join_by_position, with_row_index
 from sluice.operators.sets import union_all
+from sluice.operators.sql import sql_over_views
 
 
 def test_any_field_equals_is_exact(spark):
@@ -76,3 +77,20 @@ def test_unpivot_struct_keeps_nulls(spark):
     df = spark.createDataFrame([(1, ("s", None))], "id int, so struct<Start:string, End:string>")
     out = sorted((r.field, r.value) for r in unpivot_struct(df, "so", ["id"]).collect())
     assert out == [("End", None), ("Start", "s")]
+
+
+def test_explode_cross_is_per_row_product(spark):
+    df = spark.createDataFrame([(1, ["a", "b"], [1, 2, 3]), (2, ["c"], []), (3, None, [1])],
+                               "id int, x array<string>, y array<int>")
+    out = sorted((r.id, r.xe, r.ye) for r in explode_cross(df, {"x": "xe", "y": "ye"}).collect())
+    assert out == [(1, "a", 1), (1, "a", 2), (1, "a", 3), (1, "b", 1), (1, "b", 2), (1, "b", 3)]
+    outer = explode_cross(df, {"x": "xe", "y": "ye"}, outer=True)
+    assert sorted((r.id, r.xe, r.ye) for r in outer.filter("id > 1").collect()) == [(2, "c", None), (3, None, 1)]
+
+
+def test_sql_over_views_binds_and_cleans_up(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    b = spark.createDataFrame([(2, "z")], "k int, w string")
+    out = sql_over_views(spark, "SELECT a.k, v, w FROM {a} a JOIN {b} b ON a.k = b.k", a=a, b=b)
+    assert [tuple(r) for r in out.collect()] == [(2, "y", "z")]
+    assert not [t for t in spark.catalog.listTables() if t.isTemporary and t.name.startswith(("a_", "b_"))]
