@@ -132,11 +132,16 @@ def consolidate(spark: SparkSession, rows: DataFrame, config: ConsolidationConfi
     legs = read_legs(spark, config.legs, paths)
     union = with_date_parts(union_all(*legs.values()))
     publish_path = config.publish_path or f"{root}/published"
-    publish_partitioned(union, publish_path, config.publish_fmt, config.publish_partitions)
-    xml_path = None
-    if config.publish_xml:
-        xml_path = config.xml_path or f"{root}/published_xml"
-        publish_xml(union, xml_path)
+    xml_path = (config.xml_path or f"{root}/published_xml") if config.publish_xml else None
+    # Both publications read the legs once; the returned union stays lazy.
+    cached = union.persist(StorageLevel.MEMORY_AND_DISK) if xml_path else union
+    try:
+        publish_partitioned(cached, publish_path, config.publish_fmt, config.publish_partitions)
+        if xml_path:
+            publish_xml(cached, xml_path)
+    finally:
+        if xml_path:
+            cached.unpersist()
     result = ConsolidationResult(union, paths, publish_path, xml_path)
     if report_counts:
         counts = union.groupBy("Direction", "Measure").count().collect()
