@@ -1,0 +1,48 @@
+"""Connected components of a graph whose edges lie in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sluice.session import ensure_checkpoint_dir
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest reachable node) for every node of ``edges``.
+
+    ``edges`` has two long columns, one row per link in either direction; rows
+    with a null and links of a node to itself are left out. Stars of ever
+    smaller centres replace the links (large-star and small-star steps), so the
+    number of rounds follows the logarithm of the component size. A round is two
+    minima per node, which combine before the shuffle, and joins that adaptive
+    execution splits when one node has many links. Each round is checkpointed to
+    the shared folder.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = edges.columns
+    links = (edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & F.expr("u > v")).distinct().checkpoint())
+    state = None
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    centres = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(centres)
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    both = links.union(links.select("v", "u"))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return (both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    return (links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .union(least.select("u", F.col("m").alias("v"))).distinct())
