@@ -63,8 +63,8 @@ def templates(paths: DataFrame) -> DataFrame:
         around = here.groupBy("host", "template").agg(F.sum("n").alias("n_host"))
         spread = here.groupBy("template", "name").agg(F.sum("n").alias("n_name"))
         overall = here.groupBy("template").agg(F.sum("n").alias("n_all"))
-        common = ((F.col("n") >= LEAST) & (F.col("n") >= HOST_SHARE * F.col("n_host"))
-                  | (F.col("n_name") >= 2) & (F.col("n_name") >= SHARE * F.col("n_all")))
+        common = ((F.col("n") >= F.greatest(F.lit(LEAST), HOST_SHARE * F.col("n_host")))
+                  | (F.col("n_name") >= F.greatest(F.lit(LEAST), SHARE * F.col("n_all"))))
         step = F.when(F.col("name") == "", "").when(common, F.concat(F.lit("/"), "name")).otherwise("/*")
         steps = (here.join(around, ["host", "template"]).join(spread, ["template", "name"]).join(overall, "template")
                  .select("host", "template", "name", step.alias("step")))
