@@ -38,8 +38,7 @@ def test_segmentation_is_the_most_probable_one(vocabulary, words):
     ids, counts = best_pieces([s.encode() for s in strings], vocabulary)
     for string, own in zip(strings, np.split(ids, np.cumsum(counts)[:-1])):
         assert b"".join(vocabulary.texts[i] for i in own) == string.encode()
-        bare = sum(1 for c in string if vocabulary.byte_ids[c.encode()[0]] in own and c.encode() not in vocabulary.texts)
-        if not bare:
+        if not np.isin(own, vocabulary.byte_ids).any():  # byte pieces have no score of their own
             total = sum(vocabulary.scores[i] for i in own)
             assert total == pytest.approx(slow_best_score(string, vocabulary))
 
