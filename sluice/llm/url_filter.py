@@ -53,24 +53,31 @@ def rule_for(host: Column, path: Column, rules: dict[str, str] = RULES) -> Colum
     return F.coalesce(*(F.when(fits(r), r) for r in sorted(rules, key=lambda r: (-len(r), r))))
 
 
+def _common(segments: DataFrame, node: list[str], share: float) -> DataFrame:
+    """The segments ``name`` below each node that hold enough of its pages to stay names."""
+    pages = segments.groupBy(*node).agg(F.sum("n").alias("n_node"))
+    often = segments.where(F.col("n") >= LEAST).join(pages, node)
+    return often.where(F.col("n") >= share * F.col("n_node")).select(*node, "name")
+
+
 def templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (``host``, ``path``, and ``n`` pages for each) with the ``parent`` and ``template`` of each path."""
+    """``paths`` (``host``, ``path``, ``n`` pages, ``known`` and ``bad`` ones) with the ``parent`` and ``template`` of each path."""
     tree = (paths.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
             .withColumn("parent", F.lit("")).withColumn("template", F.lit("")))
     for level in range(DEPTH):
         tree = tree.withColumn("name", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
         here = tree.groupBy("host", "template", "name").agg(F.sum("n").alias("n"))
-        around = here.groupBy("host", "template").agg(F.sum("n").alias("n_host"))
-        spread = here.groupBy("template", "name").agg(F.sum("n").alias("n_name"))
-        overall = here.groupBy("template").agg(F.sum("n").alias("n_all"))
-        common = ((F.col("n") >= F.greatest(F.lit(LEAST), HOST_SHARE * F.col("n_host")))
-                  | (F.col("n_name") >= F.greatest(F.lit(LEAST), SHARE * F.col("n_all"))))
-        step = F.when(F.col("name") == "", "").when(common, F.concat(F.lit("/"), "name")).otherwise("/*")
-        steps = (here.join(around, ["host", "template"]).join(spread, ["template", "name"]).join(overall, "template")
-                 .select("host", "template", "name", step.alias("step")))
-        tree = (tree.join(steps, ["host", "template", "name"])
+        spread = here.groupBy("template", "name").agg(F.sum("n").alias("n"))
+        # Rare segments are wildcards whatever surrounds them, so only the others are looked up.
+        on_host = _common(here, ["host", "template"], HOST_SHARE).withColumn("on_host", F.lit(True))
+        overall = _common(spread, ["template"], SHARE).withColumn("overall", F.lit(True))
+        named = F.coalesce("on_host", "overall", F.lit(False))
+        step = F.when(F.col("name") == "", "").when(named, F.concat(F.lit("/"), "name")).otherwise("/*")
+        tree = (tree.join(on_host, ["host", "template", "name"], "left").join(overall, ["template", "name"], "left")
+                .withColumn("step", step)
                 .withColumn("parent", F.when(F.col("step") == "", F.col("parent")).otherwise(F.col("template")))
-                .withColumn("template", F.concat("template", "step")).drop("step", "name").checkpoint())
+                .withColumn("template", F.concat("template", "step"))
+                .select("host", "path", "n", "known", "bad", "segments", "parent", "template").checkpoint())
     tail = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
     return tree.withColumn("template", F.concat("template", tail)).drop("segments")
 
