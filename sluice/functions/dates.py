@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 DAY_FIRST_FORMAT = "dd/MM/yyyy"
 
+ISO = {"fmt": "yyyy-MM-dd", "shape": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"}
+DAY_FIRST_DASHED = {"fmt": "dd-MM-yyyy", "shape": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"}
+
 
 def strict_date(col: Column | str, fmt: str = DAY_FIRST_FORMAT,
                 shape: str = DAY_FIRST_PATTERN) -> Column:

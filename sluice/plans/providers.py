@@ -10,7 +10,9 @@ into numbered columns, all as column expressions fused into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluice.functions.dates import ISO, strict_date
 from sluice.operators.nested import explode_packed, split_to_columns
 from sluice.sources.delimited import parse_split
 from sluice.sources.tables import read_table
@@ -50,10 +52,25 @@ def provider_lines_explode(spark: SparkSession, tables: str) -> DataFrame:
 def provider_contacts_normalize(spark: SparkSession, tables: str) -> DataFrame:
     """Exploded phone and address items split into PROV_PH_DTL1-4 and
     PROV_ADDR_DTL1-13 (parts unstripped, missing parts NULL)."""
-    e = exploded(provider_rows(spark, tables))
+    return normalized(provider_rows(spark, tables))
+
+
+def normalized(rows: DataFrame) -> DataFrame:
+    """``rows`` with one row per phone and address item, their parts in numbered columns."""
+    e = exploded(rows)
     return split_to_columns(split_to_columns(e, PHONES, "|", PHONE_PARTS), ADDRESSES, "|", ADDRESS_PARTS)
 
 
+def provider_current_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """The normalised extract with one version of each provider: a current one if
+    there is any, then the newest start date, then the highest line."""
+    rows = provider_rows(spark, tables).filter(F.col("PROV_ID").isNotNull())
+    rank = F.struct(F.coalesce(F.col("ETL_IS_CURR_IND") == "Y", F.lit(False)),
+                    strict_date("ETL_RCD_START_DT", **ISO), "line_id")
+    latest = rows.groupBy("PROV_ID").agg(F.max_by(F.struct(*rows.columns), rank).alias("row"))
+    return normalized(latest.select("row.*"))
+
+
 # ---------------------------------------------------------------------------
 # Expected rows of each job as SQL (DuckDB dialect); the tests compare the jobs with them.
 
@@ -94,3 +111,9 @@ NORMALIZED_PROVIDERS_SQL = (
     + ", ".join(f"string_split(PROV_ADDR_DTL, '|')[{i}] AS PROV_ADDR_DTL{i}"
                 for i in range(1, ADDRESS_PARTS + 1))
     + " FROM exploded")
+
+CURRENT_PROVIDERS_SQL = (
+    NORMALIZED_PROVIDERS_SQL + " WHERE line_id IN (SELECT arg_max(line_id, "
+    "{'current': coalesce(ETL_IS_CURR_IND = 'Y', false), "
+    "'started': coalesce(CAST(try_strptime(ETL_RCD_START_DT, '%Y-%m-%d') AS DATE), DATE '0001-01-01'), 'line': line_id}) "
+    "FROM parsed WHERE PROV_ID IS NOT NULL GROUP BY PROV_ID)")

@@ -15,13 +15,14 @@ into double.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sluice.functions.dates import days_between, iso_date_text, strict_date
-from sluice.functions.numbers import sum_plain_decimal
+from sluice.functions.numbers import exact_and_rest, sum_plain_decimal, sum_plain_decimal_sql, total
 from sluice.functions.text import text_part
 from sluice.operators.sql import sql_over_views
 from sluice.operators.filters import any_field_equals, tag_routes
@@ -154,8 +155,7 @@ def consolidated_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 DOLLAR_SUM_SQL = """
 SELECT Direction, Weekday, Year,
-       CAST(SUM(CASE WHEN Value RLIKE '^[0-9]+(\\\\.[0-9]*)?$'
-                     THEN TRY_CAST(Value AS DECIMAL(38,6)) END) AS DOUBLE) AS Total_Sum
+       {total} AS Total_Sum
 FROM {view}
 WHERE Measure = '$'
 GROUP BY Direction, Weekday, Year, Value
@@ -163,8 +163,8 @@ GROUP BY Direction, Weekday, Year, Value
 
 
 def _sql_over_view(df: DataFrame, sql: str) -> DataFrame:
-    """Run ``sql`` with ``{view}`` bound to ``df``."""
-    return sql_over_views(df.sparkSession, sql, view=df)
+    """Run ``sql`` with ``{view}`` bound to ``df`` and ``{total}`` to the sum of Value."""
+    return sql_over_views(df.sparkSession, sql.replace("{total}", sum_plain_decimal_sql("Value")), view=df)
 
 
 def dollar_sum_sql(spark: SparkSession, tables: str) -> DataFrame:
@@ -187,14 +187,16 @@ def exports_saturday_sum(spark: SparkSession, tables: str, year: str = "2015") -
 
 DIRECTION_YEAR_SUM_SQL = """
 SELECT Direction, Year,
-       CAST(SUM(CASE WHEN Value RLIKE '^[0-9]+(\\\\.[0-9]*)?$'
-                     THEN TRY_CAST(Value AS DECIMAL(38,6)) END) AS DOUBLE) AS Total_Sum
+       {total} AS Total_Sum
 FROM {view}
 WHERE Measure = '$'
 GROUP BY Direction, Year
 """
 
 
+DIRECTION_YEAR_SCHEMA = "Direction string, Year string, Total_Sum double"
+
+
 def direction_year_sum_dsl(rows: DataFrame) -> DataFrame:
     return (dollar_rows(rows).groupBy("Direction", "Year")
                              .agg(sum_plain_decimal("Value").alias("Total_Sum")))
@@ -203,17 +205,12 @@ def direction_year_sum_dsl(rows: DataFrame) -> DataFrame:
 def sum_sql_dsl_agree(spark: SparkSession, tables: str) -> DataFrame:
     """Dollar totals by Direction and Year, computed in SQL and with column
     expressions; raises unless both give the same rows, then returns them."""
-    rows = trade_rows(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        by_sql = _sql_over_view(rows, DIRECTION_YEAR_SUM_SQL)
-        by_dsl = direction_year_sum_dsl(rows)
-        only_sql = by_sql.exceptAll(by_dsl).limit(1).count()
-        only_dsl = by_dsl.exceptAll(by_sql).limit(1).count()
-        if only_sql or only_dsl:
-            raise AssertionError("SQL and column-expression totals differ")
-    finally:
-        rows.unpersist()
-    return by_dsl
+    rows = trade_rows(spark, tables)
+    by_sql = _sql_over_view(rows, DIRECTION_YEAR_SUM_SQL).collect()  # one row per Direction and Year
+    by_dsl = direction_year_sum_dsl(rows).collect()
+    if Counter(by_sql) != Counter(by_dsl):
+        raise AssertionError("SQL and column-expression totals differ")
+    return spark.createDataFrame(by_dsl, DIRECTION_YEAR_SCHEMA)
 
 
 def dollar_value_by_country_year(spark: SparkSession, tables: str) -> DataFrame:
@@ -228,6 +225,38 @@ def dollar_value_by_country_year(spark: SparkSession, tables: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), sum_plain_decimal("Value").alias("value_sum")))
 
 
+def commodity_month_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, dollars and tonnes by Commodity, Direction and month of Date; rows
+    without a real date are counted apart, under a NULL month."""
+    rows = trade_rows(spark, tables).filter(F.col("Measure").isin("$", "Tonnes"))
+    month = F.date_format(strict_date("Date"), "yyyy-MM").alias("month")
+
+    def value_of(measure: str) -> Column:
+        return sum_plain_decimal(F.when(F.col("Measure") == measure, F.col("Value")), signed=True)
+
+    return (rows.groupBy("Commodity", "Direction", month)
+            .agg(F.count(F.lit(1)).alias("row_count"), value_of("$").alias("dollar_total"),
+                 value_of("Tonnes").alias("tonnes_total")))
+
+
+SERIES = ("Direction", "Country", "Commodity", "Transport_Mode", "Measure")
+
+
+def year_to_date_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Each series' total per day and from 1 January through that day.
+
+    Rows are summed per day first, so the running sum orders at most 366 rows
+    per series and year.
+    """
+    exact, rest = exact_and_rest("Value", signed=True)
+    days = (trade_rows(spark, tables).withColumn("day", strict_date("Date")).filter(F.col("day").isNotNull())
+            .groupBy(*SERIES, "day").agg(F.sum(exact).alias("exact"), F.sum(rest).alias("rest")))
+    so_far = (Window.partitionBy(*SERIES, F.year("day")).orderBy("day")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return days.select(*SERIES, "day", total(F.col("exact"), F.col("rest")).alias("day_total"),
+                       total(F.sum("exact").over(so_far), F.sum("rest").over(so_far)).alias("year_to_date"))
+
+
 # ---------------------------------------------------------------------------
 # Dates
 
@@ -369,3 +398,41 @@ FROM trade_rows WHERE Measure = '$'
 ROUTED_LEGS_SQL = TRADE_ROWS_CTE + f"SELECT route, {FIELDS_SQL} FROM routed"
 
 ROUTED_LINES_SQL = TRADE_ROWS_CTE + f"SELECT route, line_id, {FIELDS_SQL} FROM routed"
+
+# Value with an optional sign, over the rows that a condition picks.
+SIGNED_SUM_SQL = (r"CAST(CAST(SUM(CASE WHEN {when} AND regexp_full_match(Value, '[+-]?[0-9]+(\.[0-9]*)?') "
+                  r"THEN CAST(Value AS DECIMAL(38,6)) END) AS VARCHAR) AS DOUBLE)")
+
+REAL_DATE_SQL = ("CASE WHEN regexp_full_match(Date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+                 "THEN CAST(try_strptime(Date, '%d/%m/%Y') AS DATE) END")
+
+COMMODITY_MONTH_TOTALS_SQL = TRADE_ROWS_CTE + f"""
+SELECT Commodity, Direction, strftime({REAL_DATE_SQL}, '%Y-%m') AS month, COUNT(*) AS row_count,
+       {SIGNED_SUM_SQL.format(when="Measure = '$'")} AS dollar_total,
+       {SIGNED_SUM_SQL.format(when="Measure = 'Tonnes'")} AS tonnes_total
+FROM trade_rows WHERE Measure IN ('$', 'Tonnes') GROUP BY 1, 2, 3
+"""
+
+YEAR_TO_DATE_TOTALS_SQL = TRADE_ROWS_CTE + f"""
+, days AS (
+  SELECT Direction, Country, Commodity, Transport_Mode, Measure, {REAL_DATE_SQL} AS day,
+         SUM(CASE WHEN regexp_full_match(Value, '[+-]?[0-9]+(\\.[0-9]*)?') THEN CAST(Value AS DECIMAL(38,6)) END) AS total
+  FROM trade_rows GROUP BY ALL)
+SELECT Direction, Country, Commodity, Transport_Mode, Measure, day, CAST(CAST(total AS VARCHAR) AS DOUBLE) AS day_total,
+       CAST(CAST(SUM(total) OVER (PARTITION BY Direction, Country, Commodity, Transport_Mode, Measure, year(day)
+                                  ORDER BY day) AS VARCHAR) AS DOUBLE) AS year_to_date
+FROM days WHERE day IS NOT NULL
+"""
+
+UNROUTED_LINES_SQL = TRADE_ROWS_CTE + r"""
+, fields AS (
+  SELECT t.line, t.line_id IN (SELECT line_id FROM routed) AS taken,
+         lower(regexp_replace(Direction, '^[ \t]+|[ \t]+$', '', 'g')) AS d,
+         lower(regexp_replace(Measure, '^[ \t]+|[ \t]+$', '', 'g')) AS m
+  FROM trade_lines t LEFT JOIN trade_rows r ON t.line_id = r.line_id)
+SELECT line, CASE WHEN line = (SELECT line FROM feed_header) THEN 'header'
+                  WHEN regexp_full_match(line, '[ \t]*') THEN 'blank'
+                  WHEN d = 'exports' AND m = 'tonnes' OR d IN ('exports', 'imports', 'reimports') AND m = '$' THEN 'near_miss'
+                  ELSE 'no_route' END AS reason
+FROM fields WHERE NOT taken
+"""

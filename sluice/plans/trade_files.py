@@ -11,19 +11,24 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.text import text_part
+from sluice.functions.text import strip_spaces_tabs, text_part
 from sluice.operators.filters import tag_routes
 from sluice.operators.sets import union_all
-from sluice.plans.trade import (DATE_PARTS, ROUTES, TRADE_FIELDS, TRADE_SCHEMA, UNION_SCHEMA,
-                                dollar_rows, route_predicates, string_schema, trade_rows,
+from sluice.plans.trade import (COLUMNS_TABLE, DATE_PARTS, ROUTES, TRADE_FIELDS, TRADE_SCHEMA, UNION_SCHEMA,
+                                dollar_rows, route_predicates, string_schema, trade_feed, trade_rows,
                                 with_date_parts)
 from sluice.session import work_dir
+from sluice.sources.delimited import parse_quoted
 from sluice.sources.files import read_files, write_files
+from sluice.sources.tables import read_table
+from sluice.sources.text import feed_header, read_side_file_names, scan_text_lines
 
 log = logging.getLogger(__name__)
 
@@ -82,10 +87,11 @@ def _leg_filter(leg: Leg):
 def write_legs(rows: DataFrame, legs, root: str, *, num_files: int | None = None) -> dict[str, str]:
     """Write each leg's rows (the eleven fields) in its format; return the paths.
 
-    The input is persisted around the fan-out so the feed is parsed once for
-    all legs.
+    The rows that some leg takes are persisted around the fan-out, so the feed
+    is parsed once for all legs.
     """
-    cached = rows.select(*TRADE_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+    taken = reduce(or_, map(_leg_filter, legs))
+    cached = rows.select(*TRADE_FIELDS).filter(taken).persist(StorageLevel.MEMORY_AND_DISK)
     paths: dict[str, str] = {}
     try:
         for leg in legs:
@@ -172,12 +178,18 @@ def read_published_day(spark: SparkSession, path: str, year: str, month: str, da
     """Rows of one day from the partitioned publication.
 
     The declared schema types the partition columns as text, so '03' stays
-    '03', and the filter on them prunes the scan to the matching folders.
+    '03', and the filter on them prunes the scan to the matching folders. Folder
+    names can't tell an empty part from a missing one, so the parts are cut from
+    Date again.
     """
+    wanted = dict(zip(DATE_PARTS, (year, month, day)))
     published = read_files(spark, path, fmt, UNION_SCHEMA)
-    day_rows = published.filter((F.col("year1") == year) & (F.col("month1") == month)
-                                & (F.col("day1") == day))
-    return day_rows.select(*UNION_SCHEMA.fieldNames())
+    for part, text in wanted.items():
+        published = published.filter(F.col(part) == text if text else F.col(part).isNull())
+    day_rows = with_date_parts(published.select(*TRADE_FIELDS))
+    for part, text in wanted.items():
+        day_rows = day_rows.filter(F.col(part) == text)
+    return day_rows
 
 
 def day_slice_from_partitions(spark: SparkSession, tables: str, year: str = "2019",
@@ -197,12 +209,11 @@ AVRO_BY_YEAR_SCHEMA = string_schema(TRADE_FIELDS + YEAR_PARTS)
 def dollar_avro_by_year(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Dollar rows as Avro in Year_Of_Date / Year_Of_Current_Match folders, read back."""
     path = path or work_dir(spark, "trade_dollar_avro_by_year")
-    rows = dollar_rows(trade_rows(spark, tables)).select(
-        *TRADE_FIELDS,
-        text_part("Date", 7, 4).alias("Year_Of_Date"),
-        text_part("Current_Match", 7, 4).alias("Year_Of_Current_Match"))
+    years = (text_part("Date", 7, 4).alias(YEAR_PARTS[0]), text_part("Current_Match", 7, 4).alias(YEAR_PARTS[1]))
+    rows = dollar_rows(trade_rows(spark, tables)).select(*TRADE_FIELDS, *years)
     write_files(rows, path, "avro", "overwrite", partition_by=list(YEAR_PARTS))
-    return read_files(spark, path, "avro", AVRO_BY_YEAR_SCHEMA).select(*AVRO_BY_YEAR_SCHEMA.fieldNames())
+    # A folder name can't hold an empty year, so the years are cut from the dates again.
+    return read_files(spark, path, "avro", AVRO_BY_YEAR_SCHEMA).select(*TRADE_FIELDS, *years)
 
 
 ROW_SCHEMA = string_schema(TRADE_FIELDS, with_line_id=True)
@@ -231,6 +242,35 @@ def legs_single_file(spark: SparkSession, tables: str, root: str | None = None)
                        for name, df in legs.items()])
 
 
+def unrouted_lines(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Every feed line that no route takes, with the first reason that applies.
+
+    The feed and its side file of names are read as text files. Lines that only
+    case or outer spaces and tabs keep from a route are also written as text, to
+    be mended and fed again.
+    """
+    root = root or work_dir(spark, "trade_unrouted_lines")
+    feed = trade_feed(spark, tables)
+    header = feed_header(feed)
+    feed.select("line").write.option("lineSep", "\n").text(f"{root}/feed")
+    (read_table(spark, tables, COLUMNS_TABLE).orderBy("line_no").coalesce(1).select("line")
+     .write.text(f"{root}/names"))  # a handful of lines, in order
+    lines = scan_text_lines(spark, f"{root}/feed").withColumnRenamed("value", "line")
+    rows = parse_quoted(lines, read_side_file_names(spark, f"{root}/names"), keep=("line",))
+
+    def routed(direction: Column, measure: Column, names=str) -> Column:
+        pairs = ((direction == names(d)) & (measure == names(m)) for d, m in ROUTES.values())
+        return F.coalesce(reduce(or_, pairs), F.lit(False))
+
+    cleaned = (F.lower(strip_spaces_tabs(c)) for c in ("Direction", "Measure"))
+    reason = (F.when(F.col("line").eqNullSafe(F.lit(header)), "header").when(F.col("line").rlike(r"^[ \t]*\z"), "blank")
+              .when(routed(*cleaned, names=str.lower), "near_miss").otherwise("no_route"))
+    is_data = reason.isin("near_miss", "no_route")
+    left = rows.filter(~(is_data & routed(F.col("Direction"), F.col("Measure")))).select("line", reason.alias("reason"))
+    left.filter(F.col("reason") == "near_miss").select("line").write.option("lineSep", "\n").text(f"{root}/near_misses")
+    return left
+
+
 def xml_publish_read(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """The routed union published as XML (root report, rows covid_data), read back."""
     path = path or work_dir(spark, "trade_xml_publish_read")

@@ -8,16 +8,19 @@ spaces and tabs count and NULL never matches. Repeated rows stay repeated.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sluice.functions.dates import DAY_FIRST_DASHED, strict_date
 from sluice.functions.numbers import sum_plain_decimal
-from sluice.functions.text import before_first, flag, strip_spaces, text_part
+from sluice.functions.text import before_first, flag, strip_spaces, strip_spaces_tabs, text_part
 from sluice.operators.ordering import with_row_index
 from sluice.operators.sql import sql_over_views
 from sluice.session import work_dir
+from sluice.sources import catalog
 from sluice.sources.files import read_files, write_files
 from sluice.sources.tables import read_table
 
@@ -42,8 +45,12 @@ def _sql_over_view(df: DataFrame, sql: str) -> DataFrame:
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two results hold the same rows as bags."""
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+    """True when two results have equally many rows and equal sums of row hashes.
+
+    Different bags of rows agree in both by chance only (64-bit hashes).
+    """
+    digest = (F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)")))
+    return a.agg(*digest).first() == b.agg(*digest).first()
 
 
 # ---------------------------------------------------------------------------
@@ -89,14 +96,11 @@ SELECT * FROM {view} WHERE category = 'Gymnastics' OR spendby = 'credit'
 def gymnastics_or_credit(spark: SparkSession, tables: str) -> DataFrame:
     """Gymnastics or credit rows, in SQL over a view and as column expressions;
     raises unless both forms give the same rows."""
-    t = txns(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        by_sql = _sql_over_view(t, GYMNASTICS_OR_CREDIT_SQL)
-        by_dsl = t.filter((F.col("category") == GYMNASTICS) | (F.col("spendby") == "credit"))
-        if not _same_rows(by_sql, by_dsl):
-            raise AssertionError("SQL and column-expression filters differ")
-    finally:
-        t.unpersist()
+    t = txns(spark, tables)
+    by_sql = _sql_over_view(t, GYMNASTICS_OR_CREDIT_SQL)
+    by_dsl = t.filter((F.col("category") == GYMNASTICS) | (F.col("spendby") == "credit"))
+    if not _same_rows(by_sql, by_dsl):
+        raise AssertionError("SQL and column-expression filters differ")
     return by_dsl
 
 
@@ -206,6 +210,48 @@ def credit_sales_to_xml(spark: SparkSession, tables: str, path: str | None = Non
         *DETAIL_SCHEMA.fieldNames())
 
 
+def spend_by_city_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Transactions and their total amount per city and cleaned category."""
+    once = txns(spark, tables).select("txnno", "city", "category", "amount").dropDuplicates(["txnno"])
+    category = F.lower(strip_spaces_tabs("category")).alias("category")
+    return once.groupBy("city", category).agg(F.count(F.lit(1)).alias("transactions"),
+                                              sum_plain_decimal("amount", signed=True).alias("amount_total"))
+
+
+def retention_cohorts(spark: SparkSession, tables: str) -> DataFrame:
+    """How many customers of each first-purchase month buy in each later month.
+
+    A customer comes down to the set of months with a purchase before anything
+    is shuffled, so regular customers cost no more than others.
+    """
+    day = strict_date("txndate", **DAY_FIRST_DASHED)
+    month = F.year(day) * 12 + F.month(day) - 1
+    customers = (txns(spark, tables).filter(F.col("value").isNotNull() & day.isNotNull())
+                 .groupBy("value").agg(F.collect_set(month).alias("months")))
+    first = F.array_min("months")
+    cohort = F.format_string("%04d-%02d", F.floor(first / 12), first % 12 + 1).alias("cohort")
+    return (customers.select(cohort, F.explode(F.transform("months", lambda m: m - first)).alias("months_after"))
+            .groupBy("cohort", "months_after").agg(F.count(F.lit(1)).alias("customers")))
+
+
+def load_year(rows: DataFrame, year: str | None, table: str) -> None:
+    """Put the rows of ``year`` into ``table`` in place of those it has of that year."""
+    own = rows.filter(F.col("year").eqNullSafe(F.lit(year)))
+    catalog.replace_partitions(own, table)
+
+
+def year_reload(spark: SparkSession, tables: str, again: str = "2019", table: str | None = None) -> DataFrame:
+    """Transactions loaded year by year into a catalog table, one year twice; the table's content."""
+    table = table or f"txns_by_year_{uuid.uuid4().hex[:12]}"
+    date = F.col("txndate")
+    rows = txns(spark, tables).withColumn("year", F.when(F.length(date) >= 7, text_part(date, 7, 4)))
+    catalog.create_partitioned(spark, table, rows.schema, "year", f"{work_dir(spark, 'txns_year_reload')}/{table}")
+    years = [r["year"] for r in rows.select("year").distinct().collect()]  # four characters each, a few values
+    for year in [*years, again]:
+        load_year(rows, year, table)
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------------------
 # Expected rows of each job as SQL (DuckDB dialect); the tests compare the jobs with them.
 
@@ -251,3 +297,24 @@ SELECT d.txnno, d.txndate, d.amount, d.category, p.product, p.city, p.state, p.s
 FROM txn_details d JOIN product_details p ON d.txnno = p.txnno
 WHERE d.category IN ('Gymnastics', 'Team Sports') AND p.spendby = 'credit'
 """
+SPEND_BY_CITY_CATEGORY_SQL = r"""
+SELECT city, lower(regexp_replace(category, '^[ \t]+|[ \t]+$', '', 'g')) AS category, COUNT(*) AS transactions,
+       CAST(CAST(SUM(CASE WHEN regexp_full_match(amount, '[+-]?[0-9]+(\.[0-9]*)?')
+                          THEN CAST(amount AS DECIMAL(38,6)) END) AS VARCHAR) AS DOUBLE) AS amount_total
+FROM (SELECT txnno, any_value(city) AS city, any_value(category) AS category, any_value(amount) AS amount
+      FROM (SELECT DISTINCT * FROM txns) GROUP BY txnno)
+GROUP BY 1, 2
+"""
+RETENTION_COHORTS_SQL = """
+WITH bought AS (
+  SELECT DISTINCT value, date_trunc('month', try_strptime(txndate, '%d-%m-%Y')) AS month FROM txns
+  WHERE value IS NOT NULL AND regexp_full_match(txndate, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+    AND try_strptime(txndate, '%d-%m-%Y') IS NOT NULL),
+firsts AS (SELECT value, min(month) AS cohort FROM bought GROUP BY value)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_after,
+       COUNT(*) AS customers
+FROM bought JOIN firsts USING (value) GROUP BY 1, 2
+"""
+YEAR_RELOAD_SQL = f"""
+SELECT {TXN_FIELDS_SQL}, CASE WHEN length(txndate) >= 7 THEN substring(txndate, 7, 4) END AS year FROM txns
+"""

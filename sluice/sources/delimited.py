@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 from sluice.operators.nested import expand_once
 
 
-def _ddl(names: Sequence[str]) -> str:
-    return ", ".join(f"`{n.replace('`', '``')}` STRING" for n in names)
-
-
 def split_fields(line: Column, names: Sequence[str], sep: str, empty_as_null: bool) -> list[Column]:
     """Columns for ``names`` cut from ``line`` at every ``sep`` (quotes ignored).
 
@@ -42,16 +38,29 @@ def split_fields(line: Column, names: Sequence[str], sep: str, empty_as_null: bo
     return cols
 
 
+def quoted_fields(line: Column, sep: str = ",") -> Column:
+    """Array of the fields of a CSV line, cut at every ``sep`` outside double quotes.
+
+    A field in quotes loses them, and its doubled quotes become one; quotes
+    inside a field that doesn't begin and end with them stay, but still protect
+    separators. An unclosed quote protects the rest of the line.
+    """
+    cut = re.escape(sep)
+    field = rf'((?:[^"{cut}]++|"[^"]*+(?:"|\z))*+)(?:{cut}|\z)'
+    whole = lambda f: f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+    plain = lambda f: F.when(whole(f), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    return (F.when(F.contains(line, F.lit('"')), F.transform(F.regexp_extract_all(line, F.lit(field), F.lit(1)), plain))
+            .otherwise(F.split(line, cut, -1)))
+
+
 def parse_quoted(lines: DataFrame, names: Sequence[str], text_col: str = "line",
                  keep: Sequence[str] = ("line_id",), sep: str = ",") -> DataFrame:
     """Parse CSV-quoted lines into ``keep`` columns plus one string column per name.
 
-    Each line is parsed once, however many fields later filters look at.
+    Each line is cut once, however many fields later filters look at.
     """
-    opts = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    parsed = expand_once(lines, F.from_csv(F.col(text_col), _ddl(names), opts), keep)
-    return parsed.select(*keep, *[F.nullif(F.col(f"`{n}`"), F.lit("")).alias(n) for n in names])
+    cut = expand_once(lines, F.struct(quoted_fields(F.col(text_col), sep).alias("_fields")), keep)
+    return cut.select(*keep, *[F.nullif(F.get("_fields", F.lit(i)), F.lit("")).alias(n) for i, n in enumerate(names)])
 
 
 def parse_split(lines: DataFrame, names: Sequence[str], sep: str, text_col: str = "line",

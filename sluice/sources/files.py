@@ -9,17 +9,22 @@ outer spaces and leading zeros survive.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 FORMATS = ("csv", "parquet", "json", "avro", "xml")
 
-# Marker for NULL in CSV text, so that NULL and '' stay apart.
+# Marker for NULL in CSV text, so that NULL and '' stay apart. A value that looks
+# like the marker, with any number of backslashes, is written with one more.
 CSV_NULL = "\\N"
+LIKE_NULL = r"^\\+N\z"
+# Values may hold line breaks, so a CSV file is read by one task; this bounds its size.
+CSV_FILE_ROWS = 1_000_000
 
 CSV_WRITE_OPTIONS = {
     "nullValue": CSV_NULL,
@@ -38,6 +43,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "multiLine": "true",
 }
 
 XML_READ_OPTIONS = {"ignoreSurroundingSpaces": "false"}
@@ -51,6 +57,13 @@ def spark_format(fmt: str) -> str:
     return AVRO_FORMAT if fmt == "avro" else fmt
 
 
+def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with every string column that looks like the NULL marker changed."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    cols = ((F.col(f"`{c}`"), c) for c in df.columns)
+    return df.select(*(F.when(c.rlike(LIKE_NULL), change(c)).otherwise(c).alias(n) if n in texts else c for c, n in cols))
+
+
 def no_marker_options(path: str) -> dict[str, str]:
     """Writer options that leave only data files in the output folder.
 
@@ -84,8 +97,11 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
     fmt = fmt.lower()
     opts: dict[str, str] = {}
     if fmt == "csv":
+        df = _each_text(df, lambda c: F.concat(F.lit("\\"), c))
         opts.update(CSV_WRITE_OPTIONS)
         opts["header"] = "true" if header else "false"
+        if num_files is None:
+            opts["maxRecordsPerFile"] = str(CSV_FILE_ROWS)
     elif fmt == "xml":
         opts.update({"rootTag": root_tag, "rowTag": row_tag})
     if not markers:
@@ -125,7 +141,8 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: StructType | st
     reader = spark.read.format(spark_format(fmt)).options(**opts)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    df = reader.load(path)
+    return _each_text(df, lambda c: F.substr(c, F.lit(2))) if fmt == "csv" else df
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:

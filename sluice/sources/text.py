@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.sources.files import spark_format
-
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path`` (column ``value``)."""
-    return spark.read.text(path)
+    """One row per line of the text files under ``path`` (column ``value``); only a line feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def feed_header(lines: DataFrame, id_col: str = "line_id", text_col: str = "line") -> str | None:
@@ -61,10 +59,7 @@ def names_from_side_file(side: DataFrame, order_col: str = "line_no",
     return names
 
 
-def read_side_file_names(spark: SparkSession, path: str, fmt: str = "text") -> list[str]:
-    """Column names from a side file on storage: comma-separated names per line."""
-    if fmt == "text":
-        side = spark.read.text(path).withColumn("line_no", F.monotonically_increasing_id())
-        return names_from_side_file(side, text_col="value")
-    side = spark.read.format(spark_format(fmt)).load(path)
-    return names_from_side_file(side)
+def read_side_file_names(spark: SparkSession, path: str) -> list[str]:
+    """Column names from a text file on storage: comma-separated names per line."""
+    side = spark.read.text(path).withColumn("line_no", F.monotonically_increasing_id())
+    return names_from_side_file(side, text_col="value")

@@ -3,7 +3,7 @@
 Bodies may arrive in any order and late; a payload id that lands twice counts
 once. Deduplication is streaming state keyed by payload id without a
 watermark, so no late body is ever dropped (the state holds one key per
-distinct body; use the RocksDB state store for large key counts). Each
+distinct body, in a RocksDB store on disk). Each
 micro-batch writes its postcodes and its unparseable bodies into folders named
 by the batch id, replacing them if the batch is replayed after a failure, so
 the tables gain every batch exactly once.
@@ -21,6 +21,7 @@ from sluice.sources.files import write_files
 from sluice.sources.tables import table_path
 from sluice.streaming.sources import read_parquet_stream
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LANDED_SCHEMA = StructType([StructField("payload_id", LongType()), StructField("batch_id", LongType()),
                             StructField("fetched_at", TimestampType()), StructField("payload", StringType())])
 
@@ -41,6 +42,7 @@ def _write_batch(zips_out: str, quarantine: str):
 
 def start_zip_stream(spark: SparkSession, source: str, zips_out: str, quarantine: str, checkpoint: str,
                      max_files_per_trigger: int | None = None):
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     landed = read_parquet_stream(spark, source, LANDED_SCHEMA, max_files_per_trigger)
     parsed = parse_bodies(landed.dropDuplicates(["payload_id"]))
     return (parsed.writeStream.foreachBatch(_write_batch(zips_out, quarantine))

@@ -3,14 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans import trade_files
+from sluice.plans import trade, trade_files
 from sluice.sources.files import FORMATS, list_files, read_files, write_files
 
 SCHEMA = "k string, v string"
 # Strings that lossy defaults would change: leading zeros, empty, NULL, outer
 # spaces, separators, quotes, markup characters and non-ASCII text.
 TRICKY = [("a", "007"), ("b", ""), ("c", None), ("d", "  spaced  "), ("e", 'x,"y"'),
-          ("f", "<b>&amp;</b>"), ("g", "Zoë – café"), ("h", "\ttab")]
+          ("f", "<b>&amp;</b>"), ("g", "Zoë – café"), ("h", "\ttab"), ("i", "two\nlines"), ("j", "\r"), ("k", "a\r\nb"),
+          ("l", "\\N"), ("m", "\\\\N"), ("n", "\\"), ("o", '"\n,"')]
 
 
 @pytest.mark.parametrize("fmt", FORMATS)
@@ -83,3 +84,17 @@ def test_csv_names_from_header_and_opt_in_inference(spark, scratch):
     assert sorted(r.zip for r in named.collect()) == ["007", "010"]
     inferred = read_files(spark, f"{scratch}/h", "csv", None, header=True, infer=True)
     assert dict(inferred.dtypes)["amount"] == "double"
+
+
+def test_empty_and_missing_date_parts_stay_apart(spark, scratch):
+    """Made-up feed rows with a short, an empty and a missing date."""
+    header = ",".join(trade.TRADE_FIELDS)
+    feed = [header, "Exports,2019,15/03/2019,Friday,15/03/2018,C,Wool,Air,$,1,1", "Exports,2019,1/2,Friday,,C,Wool,Air,$,2,2",
+            "Exports,2019,,Friday,x,C,Wool,Air,$,3,3"]
+    spark.createDataFrame(list(enumerate(feed)), "line_id long, line string").write.parquet(f"{scratch}/trade_lines.parquet")
+    spark.createDataFrame([(1, header)], "line_no int, line string").write.parquet(f"{scratch}/trade_columns.parquet")
+    years = trade_files.dollar_avro_by_year(spark, scratch, f"{scratch}/avro")
+    got = {r.Value: (r.Year_Of_Date, r.Year_Of_Current_Match) for r in years.collect()}
+    assert got == {"1": ("2019", "2018"), "2": ("", None), "3": (None, "")}
+    day = trade_files.day_slice_from_partitions(spark, scratch, "", "", "1/")
+    assert [(r.Value, r.year1, r.month1, r.day1) for r in day.collect()] == [("2", "", "", "1/")]

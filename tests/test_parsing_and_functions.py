@@ -3,10 +3,11 @@
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import days_between, iso_date_text, strict_date
-from sluice.functions.numbers import plain_decimal, sum_plain_decimal
+from sluice.functions.numbers import plain_number, sum_plain_decimal, sum_plain_decimal_sql
 from sluice.functions.text import before_first, strip_spaces, strip_spaces_tabs, text_part
+from sluice.plans import payloads
 from sluice.plans.trade import TRADE_FIELDS, parse_trade_lines
-from sluice.sources.delimited import parse_split
+from sluice.sources.delimited import parse_quoted, parse_split
 from sluice.sources.text import drop_header_lines, feed_header
 
 HEADER = ",".join(TRADE_FIELDS)
@@ -52,9 +53,45 @@ def test_plain_decimal_and_sum(spark):
                                 ("g", None), ("h", "n/a"), ("i", "40")], "k string, v string")
     got = {r.k: r.s for r in df.groupBy("k").agg(sum_plain_decimal("v").alias("s")).collect()}
     assert got == {"g": 8.5, "h": None, "i": 40.0}
-    vals = [r[0] for r in df.select(plain_decimal("v")).collect()]
-    assert [None if v is None else float(v) for v in vals] == [1.5, None, 7.0, None, None, None, None, 40.0]
-
+    vals = [r[0] for r in df.select(plain_number("v")).collect()]
+    assert vals == ["1.5", None, "7.", None, None, None, None, "40"]
+
+
+def test_numbers_of_any_size_count(spark):
+    """Ordinary numbers add up exactly; the others join as doubles, in SQL too."""
+    df = spark.createDataFrame([("a", "9" * 40), ("a", "1"), ("b", "0.123456789"), ("c", "-5"), ("c", "+7.5"), ("c", "2"),
+                                ("d", "12\n")] + [("e", "0.1")] * 1000, "k string, v string")
+    got = {r.k: tuple(r)[1:] for r in df.groupBy("k").agg(
+        sum_plain_decimal("v"), F.expr(sum_plain_decimal_sql("v")), sum_plain_decimal("v", signed=True)).collect()}
+    assert got == {"a": (1e40,) * 3, "b": (0.123456789,) * 3, "c": (2.0, 2.0, 4.5), "d": (None,) * 3, "e": (100.0,) * 3}
+
+
+def test_quotes_protect_separators_anywhere_in_a_field(spark):
+    feed = lines(spark, [' "a,b",2', 'x"y,z"w,2', '"a ""q"", b",,3', '"open,1,2', '"",x', "a", "q" * 60_000 + ",1",
+                         '"' + '""' * 3000 + '",5'])
+    got = [tuple(r)[1:] for r in parse_quoted(feed, ["p", "q", "r"]).orderBy("line_id").collect()]
+    assert got == [(' "a,b"', "2", None), ('x"y,z"w', "2", None), ('a "q", b', None, "3"), ('"open,1,2', None, None),
+                   (None, "x", None), ("a", None, None), ("q" * 60_000, "1", None), ('"' * 3000, "5", None)]
+
+
+BODY = '{"results":[{"user":{"gender":"f","location":{"zip":7}}}]}'
+BODIES = {  # text: whether it is one JSON object, and how many users it holds
+    BODY: (True, 1), f"\n\t {BODY} \r\n": (True, 1), f"{BODY} garbage": (False, None), BODY * 2: (False, None),
+    f"{BODY}]": (False, None), f"{BODY},0]": (False, None), "{'results':[]}": (False, None), '{"a":NaN}': (False, None),
+    '{"results":"none"}': (True, 0), '{"results":{"a":1}}': (True, 0), '{"a":1,"a":2}': (True, 0), "{}": (True, 0),
+    '{"results":[{"user":{"name":"text","gender":"m"}},5]}': (True, 2), "[1]": (False, None), '"{}"': (False, None),
+    "": (False, None), "{": (False, None), '{"a":"' + "x" * 3_000_000 + '"}': (True, 0),
+}
+
+
+def test_validity_of_bodies_is_apart_from_their_shape(spark):
+    landed = spark.createDataFrame([(k, 0, None, b) for k, b in enumerate([*BODIES, None])],
+                                   "payload_id long, batch_id long, fetched_at timestamp, payload string")
+    parsed = payloads.parse_bodies(landed)
+    got = [(r.parsed, r.users) for r in payloads.body_outcomes(parsed).orderBy("payload_id").collect()]
+    assert got == [*BODIES.values(), (False, None)]
+    genders = payloads.users(parsed).select("result.user.gender").collect()
+    assert sorted(r.gender or "" for r in genders) == ["", "f", "f", "m"]
 
 def test_strict_dates(spark):
     df = spark.createDataFrame([("01/02/2020", "05/02/2020"), ("31/02/2019", "01/01/2019"),

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import payloads, trade
@@ -53,6 +54,23 @@ def test_resumable_load_equals_uninterrupted_run(spark, small_tables, scratch):
         Counter(tuple(r) for r in zips.collect())
 
 
+def test_unreadable_progress_stops_the_load(spark, small_tables, scratch, monkeypatch):
+    """A failed read of what is done must not look like a first load, which would replace the target."""
+    zips = payloads.user_zips(spark, small_tables)
+    target, progress = f"{scratch}/t", f"{scratch}/p"
+    payloads.load_zips_resumable(spark, zips, target, progress, max_batches=2)
+    before = spark.read.parquet(target).count()
+    os.rename(progress, f"{scratch}/aside")
+    os.makedirs(f"{progress}")
+    with open(f"{progress}/part-0.parquet", "w") as broken:
+        broken.write("no parquet")
+    with pytest.raises(Exception):
+        payloads.load_zips_resumable(spark, zips, target, progress)
+    assert spark.read.parquet(target).count() == before
+    payloads.load_zips_resumable(spark, zips, target, f"{scratch}/aside")
+    assert spark.read.parquet(target).count() == zips.count()
+
+
 def test_rerun_grows_only_the_catalog(spark, small_tables):
     out = payloads.zips_rerun(spark, small_tables).first()
     n = payloads.user_zips(spark, small_tables).count()
