@@ -14,8 +14,7 @@ funnelling the table through one task:
 Rows that tie on the order columns take consecutive positions; which of them
 gets which is arbitrary, so callers order by a key that makes ties identical
 rows (or unique). Rows of a heavy key are spread over range partitions by a
-hash of the whole row; only exact copies stay together, and a partition's sort
-spills to disk rather than failing.
+hash of the whole row, and exact copies by their place in the input.
 """
 
 from __future__ import annotations
@@ -47,8 +46,9 @@ def with_row_index(df: DataFrame, order_by: Sequence[str], name: str = "ID",
     # A hash of the whole row breaks ties, so a heavy key whose rows differ
     # spreads over several range partitions; positions still follow order_by.
     tie = F.xxhash64(*[F.col(f"`{c}`") for c in cols]).alias("_tie")
-    tagged = (df.select("*", tie)
-                .repartitionByRange(_partitions(df, num_partitions), *order_by, "_tie")
+    # Exact copies spread by where they stand in the input; which is which makes no difference.
+    tagged = (df.select("*", tie, F.monotonically_increasing_id().alias("_copy"))
+                .repartitionByRange(_partitions(df, num_partitions), *order_by, "_tie", "_copy")
                 .sortWithinPartitions(*order_by, "_tie")
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id()))

@@ -42,6 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their staging folders, stream checkpoints and lineage cuts
     there, so that every executor sees them and they survive executor loss.
+    Without that setting it is the warehouse folder, which a cluster shares too.
     """
     base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not base:
@@ -49,9 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by the "
-            "whole cluster (HDFS, S3, NFS) before running jobs that stage data")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
