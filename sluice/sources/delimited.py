@@ -39,20 +39,24 @@ def split_fields(line: Column, names: Sequence[str], sep: str, empty_as_null: bo
 
 
 def quoted_fields(line: Column, sep: str = ",") -> Column:
-    """Array of the fields of a CSV line, cut at every ``sep`` outside double quotes.
+    """Array of the fields of a CSV line, cut at every ``sep`` outside double quotes, quotes kept.
 
-    A field in quotes loses them, and its doubled quotes become one; quotes
-    inside a field that doesn't begin and end with them stay, but still protect
-    separators. An unclosed quote protects the rest of the line.
+    Quotes protect separators anywhere in a field; an unclosed one protects the
+    rest of the line. The array may end with one empty field too many.
     """
     cut = re.escape(sep)
     field = rf'((?:[^"{cut}]++|"[^"]*+(?:"|\z))*+)(?:{cut}|\z)'
-    whole = lambda f: f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    plain = lambda f: F.when(whole(f), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
-    return (F.when(F.contains(line, F.lit('"')), F.transform(F.regexp_extract_all(line, F.lit(field), F.lit(1)), plain))
+    return (F.when(F.contains(line, F.lit('"')), F.regexp_extract_all(line, F.lit(field), F.lit(1)))
             .otherwise(F.split(line, cut, -1)))
 
 
+def unquoted(field: Column) -> Column:
+    """A field in quotes without them, its doubled quotes made one; any other field as it is."""
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"') & field.endswith('"') & (F.length(field) >= 2),
+                  F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def parse_quoted(lines: DataFrame, names: Sequence[str], text_col: str = "line",
                  keep: Sequence[str] = ("line_id",), sep: str = ",") -> DataFrame:
     """Parse CSV-quoted lines into ``keep`` columns plus one string column per name.
@@ -60,7 +64,7 @@ def parse_quoted(lines: DataFrame, names: Sequence[str], text_col: str = "line",
     Each line is cut once, however many fields later filters look at.
     """
     cut = expand_once(lines, F.struct(quoted_fields(F.col(text_col), sep).alias("_fields")), keep)
-    return cut.select(*keep, *[F.nullif(F.get("_fields", F.lit(i)), F.lit("")).alias(n) for i, n in enumerate(names)])
+    return cut.select(*keep, *[F.nullif(unquoted(F.get("_fields", F.lit(i))), F.lit("")).alias(n) for i, n in enumerate(names)])
 
 
 def parse_split(lines: DataFrame, names: Sequence[str], sep: str, text_col: str = "line",
