@@ -115,7 +115,8 @@ def links(vectors: DataFrame, cosine: float = COSINE, tile: int = TILE) -> DataF
     member = F.struct("id", "n", "vector", "code", "factor")
     tiles = (_coded(vectors).withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
              .groupBy("size", "parts", "part").agg(F.collect_list(member).alias("members")))
-    pairs = (tiles.select("size", "part", "members", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    pairs = (tiles.select("size", "part", "members", others.alias("other"))
              .select("size", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "members"))
 
     def compare(pair: pa.Table) -> pa.Table:
@@ -137,7 +138,8 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
     different length. An empty table gives an empty result.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    rows = vectors.select(F.col(f"`{vec_id}`").alias("vec_id"), F.col(f"`{embedding}`").cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col(f"`{vec_id}`").alias("vec_id"),
+                          F.col(f"`{embedding}`").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))

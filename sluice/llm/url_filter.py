@@ -61,7 +61,10 @@ def _common(segments: DataFrame, node: list[str], share: float) -> DataFrame:
 
 
 def templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (``host``, ``path``, ``n`` pages, ``known`` and ``bad`` ones) with the ``parent`` and ``template`` of each path."""
+    """``paths`` with the ``template`` of each path and its ``parent``, the template one segment up.
+
+    ``paths`` has ``host``, ``path``, ``n`` pages, and how many of these are ``known`` and ``bad``.
+    """
     tree = (paths.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
             .withColumn("parent", F.lit("")).withColumn("template", F.lit("")))
     for level in range(DEPTH):
