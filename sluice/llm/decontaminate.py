@@ -1,13 +1,15 @@
 """Finding passages of test sets in training texts.
 
-Rare word triples of the test items are the seeds: wherever a text holds one,
-the item is laid over that place and aligned word by word (Smith-Waterman). A
-text leaks an item if the best alignment matches ``SIMILARITY`` of the item's
-words, so copies with changed, missing or added words are found too.
-
-How rare a triple is, is counted over all texts. Of every three triples in a row
-the rarest becomes a seed, so any five words that a text and an item share in a
-row hold one, however common the item is. Texts are never moved: every task
+All word triples of the test items are seeds: wherever a text holds one, the
+item is laid over that place and aligned word by word (Smith-Waterman). A text
+leaks an item if the best alignment matches ``SIMILARITY`` of the item's words,
+so copies with changed, missing or added words are found too.
+
+How many texts hold a triple is counted first. One that many texts hold calls
+for an alignment only if another triple of the item stands at about the same
+offset. A copy with a fifth of its words changed still has two such triples if
+the item has ``PAIRED_WORDS`` words or more; for shorter ones a single triple
+always does. Texts are never moved: every task
 holds the items and reads its own texts. Test sets larger than ``BLOCK_WORDS``
 words are taken in blocks of that size, one reading of the texts for each.
 """
@@ -15,7 +17,7 @@ words are taken in blocks of that size, one reading of the texts for each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import repeat
 
@@ -30,7 +32,9 @@ from sluice.llm.sentencepiece_codec import bounded
 from sluice.sources.tables import read_table
 
 SHARED_WORDS = 5
+PAIRED_WORDS = 7
 SIMILARITY = 0.8
+FREQUENT = 10, 1e-4  # a triple is frequent in more texts than this, and than this share of them
 BLOCK_WORDS = 500_000
 BLANKED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))  # ASCII marks end words
 UNIT = 1 << 20  # alignment scores count in these, matched words in ones
@@ -63,6 +67,7 @@ class Items:
     keys: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    alone: np.ndarray  # whether the triple is a seed without another one near it
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None]) -> Items:
@@ -74,7 +79,7 @@ class Items:
         keys = np.concatenate([np.empty(0, np.int64), *map(triples, words)])
         order = np.argsort(keys, kind="stable")
         return cls(list(split), words, numbers, keys[order], np.repeat(np.arange(len(words)), sizes)[order],
-                   between(np.zeros(len(sizes), np.int64), sizes)[order])
+                   between(np.zeros(len(sizes), np.int64), sizes)[order], np.ones(len(keys), dtype=bool))
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts' word numbers in a row, a 0 after each text; where each text begins; all triples."""
@@ -86,15 +91,10 @@ class Items:
         numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), dtype=np.int64, count=len(words))
         return numbers, np.array(begins), triples(numbers) if len(numbers) > 2 else np.empty(0, np.int64)
 
-    def seeds(self, frequency: np.ndarray) -> Items:
-        """These items with the rarest of every three triples in a row only; ``frequency`` is by triple."""
-        chosen = np.zeros(len(self.keys), dtype=bool)
-        by_place = np.lexsort((self.place, self.item))
-        item, rare = self.item[by_place], frequency[by_place]
-        for k in range(len(item) - 2):
-            if item[k] == item[k + 2]:
-                chosen[by_place[k + int(rare[k : k + 3].argmin())]] = True
-        return Items(self.ids, self.words, self.numbers, self.keys[chosen], self.item[chosen], self.place[chosen])
+    def seeds(self, frequent: np.ndarray) -> Items:
+        """These items, where triples that are ``frequent`` need another one near them if the item is long enough."""
+        short = np.array([len(w) < PAIRED_WORDS for w in self.words], dtype=bool)
+        return replace(self, alone=~frequent | short[self.item])
 
     def leaks(self, texts: list[str | None]) -> pd.DataFrame:
         """``row`` of the text, ``item`` and ``similarity`` for every text and item that leaks into it."""
@@ -106,9 +106,10 @@ class Items:
         lengths = np.array([len(w) for w in self.words], dtype=np.int64)[self.item[entry]]
         spots = pd.DataFrame({"row": np.searchsorted(begins, at, "right") - 1, "item": self.item[entry],
                               "start": at - self.place[entry], "length": lengths})
+        spots = spots[self._called_for(spots, self.alone[entry])]
         spots["near"] = spots["start"] // spots["length"]
         spots = spots.groupby(["row", "item", "near", "length"], as_index=False)["start"].agg(["min", "max"])
-        spare = spots["length"] // 4 + 1
+        spare = spots["length"] // 3 + 1
         first = np.maximum(spots["min"] - spare, begins[spots["row"]]).to_numpy()
         last = np.minimum(spots["max"] + spots["length"] + spare, begins[spots["row"] + 1] - 1).to_numpy()
         matched = np.zeros(len(spots))
@@ -121,6 +122,16 @@ class Items:
         best = spots.groupby(["row", "item"], as_index=False)["similarity"].max()
         return best[best["similarity"] >= SIMILARITY]
 
+    @staticmethod
+    def _called_for(spots: pd.DataFrame, alone: np.ndarray) -> np.ndarray:
+        """Which spots are seeds: those ``alone``, and those with another one of the item within its length."""
+        order = np.lexsort((spots["start"], spots["item"], spots["row"]))
+        row, item, start, length = (spots[c].to_numpy()[order] for c in ("row", "item", "start", "length"))
+        close = (row[1:] == row[:-1]) & (item[1:] == item[:-1]) & (start[1:] - start[:-1] <= length[1:])
+        called = alone.copy()
+        called[order[1:][close]] = called[order[:-1][close]] = True
+        return called
+
     def _matched(self, numbers: np.ndarray, items: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """How many words of each item its best local alignment with ``numbers[first:last]`` matches."""
         places = first[:, None] + np.arange((last - first).max())
@@ -153,7 +164,7 @@ def _seeded(docs: DataFrame, text: str, block: DataFrame) -> Items:
     keys = np.unique(items.keys)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(keys), dtype=np.int64)
+        total = np.zeros(len(keys) + 1, dtype=np.int64)  # the last one counts the texts
         for whole in batches:
             for batch in bounded(whole, 0):
                 _, begins, found = items.read(batch.column(0).to_pylist())
@@ -161,16 +172,19 @@ def _seeded(docs: DataFrame, text: str, block: DataFrame) -> Items:
                 at = at[np.isin(found[at], keys)]
                 row = np.searchsorted(begins, at, "right")
                 once = np.unique(row * len(keys) + np.searchsorted(keys, found[at])) % max(1, len(keys))
-                total += np.bincount(once, minlength=len(keys))
+                total += np.bincount(once, minlength=len(total))
+                total[-1] += batch.num_rows
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["key", "n"])
 
     found = (docs.select(F.col(f"`{text}`")).mapInArrow(count, "key long, n long")
              .groupBy("key").agg(F.sum("n").alias("n")).collect())
-    frequency = np.zeros(len(keys), dtype=np.int64)
+    frequency = np.zeros(len(keys) + 1, dtype=np.int64)
     for r in found:
         frequency[r["key"]] = r["n"]
-    return items.seeds(frequency[np.searchsorted(keys, items.keys)])
+    least, share = FREQUENT
+    frequent = frequency[:-1] > max(least, share * frequency[-1])
+    return items.seeds(frequent[np.searchsorted(keys, items.keys)])
 
 
 def _items(benchmark: DataFrame, item_id: str, item_text: str) -> DataFrame:

@@ -63,6 +63,18 @@ def test_leaks_survive_edits(spark):
     assert decontaminate.find_leaks(docs.where("false"), items).count() == 0
 
 
+def test_leaks_survive_edits_after_every_four_words(spark):
+    words = ITEM.split()
+    added = " ".join(x for k, w in enumerate(words) for x in ((w, "really") if k % 4 == 3 else (w,)))
+    changed = " ".join("other" if k % 5 == 4 else w for k, w in enumerate(words))
+    for copies in (0, 1, 30):
+        texts = [added, changed, *[ITEM] * copies]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+        got = {r.doc_id: r.similarity for r in decontaminate.find_leaks(docs, items).collect()}
+        assert set(got) == set(range(len(texts))) and got[0] == 1 and 0.8 <= got[1] < 1
+
+
 def test_blocks_of_items_find_the_same(spark, small_tables, monkeypatch):
     whole = decontaminate.leaked_documents(spark, small_tables).collect()
     monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 300)
