@@ -9,13 +9,16 @@ How many texts hold a triple is counted first. One that many texts hold calls
 for an alignment only if another triple of the item stands at about the same
 offset. A copy with a fifth of its words changed still has two such triples if
 the item has ``PAIRED_WORDS`` words or more; for shorter ones a single triple
-always does. Texts are never moved: every task
+always does. Items of under ``SHARED_WORDS`` words are too short to align; a text
+leaks them if it holds all their words in a row. In scripts without blanks
+between words each character is a word. Texts are never moved: every task
 holds the items and reads its own texts. Test sets larger than ``BLOCK_WORDS``
 words are taken in blocks of that size, one reading of the texts for each.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -37,19 +40,28 @@ SIMILARITY = 0.8
 FREQUENT = 10, 1e-4  # a triple is frequent in more texts than this, and than this share of them
 BLOCK_WORDS = 500_000
 BLANKED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))  # ASCII marks end words
+UNSPACED = ("\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff"
+            "\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f"
+            "\U0001b000-\U0001b16f\U00020000-\U0003ffff")  # South-East Asian scripts, kana, Han
+WIDE_MARKS = "\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65"
+TO_CUT = re.compile(f"[{UNSPACED}{WIDE_MARKS}]")
+CUT = re.compile(f"([{UNSPACED}])|[{WIDE_MARKS}]")
 UNIT = 1 << 20  # alignment scores count in these, matched words in ones
 MATCH, CHANGE, GAP = 2 * UNIT + 1, -UNIT, UNIT
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """The lower-cased words of a text, without ASCII punctuation."""
-    return (text or "").lower().encode().translate(BLANKED).split()
+    """The lower-cased words of a text, without punctuation of ASCII and of scripts without blanks."""
+    text = text or ""
+    if not text.isascii() and TO_CUT.search(text):
+        text = CUT.sub(r" \1 ", text)
+    return text.lower().encode().translate(BLANKED).split()
 
 
-def triples(numbers: np.ndarray) -> np.ndarray:
-    """The key of each three words in a row, -1 where one of them is in no test item (number 0)."""
-    a, b, c = numbers[:-2], numbers[1:-1], numbers[2:]
-    return np.where((a > 0) & (b > 0) & (c > 0), a << 42 | b << 21 | c, -1)
+def runs(numbers: np.ndarray, length: int = 3) -> np.ndarray:
+    """The key of each ``length`` (up to 3) words in a row, -1 where one of them is in no test item (number 0)."""
+    parts = [numbers[k : max(0, len(numbers) - length + 1) + k] for k in range(length)]
+    return np.where(np.all([p > 0 for p in parts], axis=0), reduce(lambda key, p: key << 21 | p, parts), -1)
 
 
 def between(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -57,6 +69,13 @@ def between(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
+def holders(keys: np.ndarray, wanted: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the sorted ``keys`` each of the ``wanted`` stands, and its place, once for every time it is there."""
+    low = np.searchsorted(keys, wanted)
+    counts = np.searchsorted(keys, wanted, "right") - low
+    return between(low, counts), np.repeat(places, counts)
+
+
 @dataclass
 class Items:
     """Test items as word numbers, and where their triples stand: sorted keys with item and place."""
@@ -68,18 +87,25 @@ class Items:
     item: np.ndarray
     place: np.ndarray
     alone: np.ndarray  # whether the triple is a seed without another one near it
+    short: list[tuple[int, np.ndarray, np.ndarray]]  # of each small length: the items' first words as sorted keys; items
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None]) -> Items:
-        """Items of under ``SHARED_WORDS`` words are left out: too short to tell a leak from chance."""
-        split = {i: w for i, t in zip(ids, texts) if len(w := words_of(t)) >= SHARED_WORDS}
-        numbers = {w: k for k, w in enumerate(sorted(set().union(*split.values())), 1)}
-        words = [np.array([numbers[w] for w in own], dtype=np.int64) for own in split.values()]
-        sizes = np.array([len(w) - 2 for w in words], dtype=np.int64)
-        keys = np.concatenate([np.empty(0, np.int64), *map(triples, words)])
+        """Items are known by their position, so that ids may repeat; those without words are in no text."""
+        split = [words_of(t) for t in texts]
+        numbers = {w: k for k, w in enumerate(sorted(set().union(*split)), 1)}
+        words = [np.array([numbers[w] for w in own], dtype=np.int64) for own in split]
+        found = [runs(w if len(w) >= SHARED_WORDS else w[:0]) for w in words]
+        sizes = np.array([len(k) for k in found], dtype=np.int64)
+        keys = np.concatenate([np.empty(0, np.int64), *found])
         order = np.argsort(keys, kind="stable")
-        return cls(list(split), words, numbers, keys[order], np.repeat(np.arange(len(words)), sizes)[order],
-                   between(np.zeros(len(sizes), np.int64), sizes)[order], np.ones(len(keys), dtype=bool))
+        short = []
+        for length in range(1, SHARED_WORDS):
+            if own := [i for i, w in enumerate(words) if len(w) == length]:
+                first = np.array([runs(words[i][:3], min(length, 3))[0] for i in own])
+                short.append((length, np.sort(first), np.array(own)[np.argsort(first, kind="stable")]))
+        return cls(ids, words, numbers, keys[order], np.repeat(np.arange(len(words)), sizes)[order],
+                   between(np.zeros(len(sizes), np.int64), sizes)[order], np.ones(len(keys), dtype=bool), short)
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts' word numbers in a row, a 0 after each text; where each text begins; all triples."""
@@ -89,7 +115,7 @@ class Items:
             words.append(b"")
             begins.append(len(words))
         numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), dtype=np.int64, count=len(words))
-        return numbers, np.array(begins), triples(numbers) if len(numbers) > 2 else np.empty(0, np.int64)
+        return numbers, np.array(begins), runs(numbers)
 
     def seeds(self, frequent: np.ndarray) -> Items:
         """These items, where triples that are ``frequent`` need another one near them if the item is long enough."""
@@ -100,9 +126,7 @@ class Items:
         """``row`` of the text, ``item`` and ``similarity`` for every text and item that leaks into it."""
         numbers, begins, keys = self.read(texts)
         places = np.flatnonzero(keys >= 0)
-        low = np.searchsorted(self.keys, keys[places])
-        counts = np.searchsorted(self.keys, keys[places], "right") - low
-        entry, at = between(low, counts), np.repeat(places, counts)
+        entry, at = holders(self.keys, keys[places], places)
         lengths = np.array([len(w) for w in self.words], dtype=np.int64)[self.item[entry]]
         spots = pd.DataFrame({"row": np.searchsorted(begins, at, "right") - 1, "item": self.item[entry],
                               "start": at - self.place[entry], "length": lengths})
@@ -120,7 +144,18 @@ class Items:
             matched[part] = self._matched(numbers, spots["item"].to_numpy()[part], first[part], last[part])
         spots["similarity"] = matched / spots["length"]
         best = spots.groupby(["row", "item"], as_index=False)["similarity"].max()
-        return best[best["similarity"] >= SIMILARITY]
+        return pd.concat([best[best["similarity"] >= SIMILARITY], *self._whole(numbers, begins)])
+
+    def _whole(self, numbers: np.ndarray, begins: np.ndarray) -> Iterator[pd.DataFrame]:
+        """The short items whose words stand in a row in a text, by length."""
+        last = np.array([w[-1] if len(w) else 0 for w in self.words])
+        for length, first, items in self.short:
+            keys = runs(numbers, min(length, 3))
+            places = np.flatnonzero(keys >= 0)
+            entry, at = holders(first, keys[places], places)
+            same = numbers[at + length - 1] == last[items[entry]]
+            row = np.searchsorted(begins, at[same], "right") - 1
+            yield pd.DataFrame({"row": row, "item": items[entry[same]], "similarity": 1.0}).drop_duplicates()
 
     @staticmethod
     def _called_for(spots: pd.DataFrame, alone: np.ndarray) -> np.ndarray:
@@ -152,10 +187,11 @@ class Items:
 
 def _blocks(items: DataFrame) -> Iterator[DataFrame]:
     """The items in parts of about ``BLOCK_WORDS`` words, so that one part fits into a task."""
-    words = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = max(1, -(-words // (5 * BLOCK_WORDS)))
+    single = F.regexp_count("text", F.lit(f"[{UNSPACED}]"))
+    size = items.agg(F.sum(F.length("text") + 4 * single)).first()[0] or 0
+    n = max(1, -(-size // (5 * BLOCK_WORDS)))
     for k in range(n):
-        yield items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k)
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k)
 
 
 def _seeded(docs: DataFrame, text: str, block: DataFrame) -> Items:
@@ -195,9 +231,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``doc_id``, ``item_id`` and ``similarity`` for every test item that a text holds.
 
-    Null and empty texts hold nothing and leak nothing. Of items that share an
-    id the last one counts; repeated rows of ``docs`` are reported each. Without
-    rows on either side the result is empty.
+    Null and empty texts hold nothing and leak nothing. Items that share an id,
+    or have none, and repeated rows of ``docs`` are reported each. Without rows
+    on either side the result is empty.
     """
     own = docs.schema[doc_id].dataType.simpleString()
     theirs = benchmark.schema[item_id].dataType.simpleString()

@@ -75,6 +75,19 @@ def test_leaks_survive_edits_after_every_four_words(spark):
         assert set(got) == set(range(len(texts))) and got[0] == 1 and 0.8 <= got[1] < 1
 
 
+def test_short_unspaced_and_same_id_items_are_found(spark):
+    texts = [f"So: {ITEM}.", "They asked: who wrote Hamlet? Nobody knew.", "who wrote about Hamlet", "他说，今天天气很好，我们去公园散步吧。然后走了",
+             "今天天气不好", "made-up words of another item stand here in full", "what is the largest desert", "Hamlet who wrote"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(
+        [(0, ITEM), (0, "Who wrote Hamlet?"), (None, "今天天气很好,我们去公园散步吧!"), (None, "made-up words of another item stand here"),
+         (0, "is the largest desert"), (1, "the largest desert is"), (2, "?!"), (3, "nobody"), (4, "of another")], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, -1 if r.item_id is None else r.item_id) for r in found) == [
+        (0, 0), (1, 0), (1, 3), (3, -1), (5, -1), (5, 4), (6, 0)]
+    assert sorted(r.doc_id for r in decontaminate.without_leaks(docs, items).collect()) == [2, 4, 7]
+
+
 def test_blocks_of_items_find_the_same(spark, small_tables, monkeypatch):
     whole = decontaminate.leaked_documents(spark, small_tables).collect()
     monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 300)
