@@ -42,11 +42,19 @@ class Rule:
         return f"{self.kind}/{self.version}"
 
 
+KEY_BREAK = r"""[\s\\"'+,#>*|]*+"""  # what parts a key's lines, also where it is quoted, indented or in a string
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    rf"(?:{KEY_BREAK}[nr]?(?:Proc-Type|DEK-Info): ?[^\s\\]++)*+"
+    rf"(?:{KEY_BREAK}[A-Za-z0-9+/=]{{40,}}+)*+"
+    # The rest up to the END line; without one, a last line that is shorter.
+    r"""(?:[A-Za-z0-9+/=\s\\"',#>*|]*+-----END [A-Z ]*PRIVATE KEY-----"""
+    r"""|(?:\r?\n|\\n)[ \t]*+[A-Za-z0-9+/]++=*+(?=[ \t]*+(?:[\r\n\\"']|\z)))?""")
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
     Rule("access", "AKIA[A-Z0-9]+", 16),
     Rule("hex", "[0-9a-f]{32,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("service_token", "gh[oprsu]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}"),
 )
