@@ -21,9 +21,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = (simhash.near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")))
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    """The document with the smallest id of each group of near copies.
+
+    Ids may repeat or be null, so rows are told apart by a number, which is
+    written down for it to stay the same. Null ids come last.
+    """
+    folder = work_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    copies = (simhash.near_duplicates(numbered.select(rank.alias("rank"), "text"), doc_id="rank")
+              .where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("_row")))
+    return numbered.join(copies, "_row", "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,5 +21,18 @@ def test_stages_take_effect_and_keep_clean_documents(spark, small_tables):
     assert left.where("not decodes").count() == 0 and left.count() > 100
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    def text(topic):
+        return " ".join(f"{topic}{k}" for k in range(60))
+
+    rows = [(1, text("twice")), (1, text("twice")), (None, text("unnamed")), (None, text("unnamed")), (None, text("named")),
+            (7, text("named")), (2, text("first")), (3, text("first")), (3, text("other")), (None, text("single"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r.text.split("0")[0], r.doc_id) for r in left.collect()) == [
+        ("first", 2), ("named", 7), ("other", 3), ("single", None), ("twice", 1), ("unnamed", None)]
+
+
 def test_run_writes_every_stage(spark, small_tables):
     assert corpus_pipeline.run(spark, small_tables).where("n_ids > 0").count() > 100
