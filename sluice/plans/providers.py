@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import ISO, strict_date
+from sluice.functions.text import strip_spaces_tabs
 from sluice.operators.nested import explode_packed, split_to_columns
 from sluice.sources.delimited import parse_split
 from sluice.sources.tables import read_table
@@ -20,14 +21,15 @@ from sluice.sources.text import drop_header_lines, feed_header
 
 PHONES = "PROV_PH_DTL"
 ADDRESSES = "PROV_ADDR_DTL"
+TAXONOMIES = "PROV_TAXNMY_DTL"
 PHONE_PARTS = 4
 ADDRESS_PARTS = 13
 
 
-def provider_rows(spark: SparkSession, tables: str) -> DataFrame:
+def provider_rows(spark: SparkSession, tables: str, table: str = "provider_lines") -> DataFrame:
     """line_id plus the 43 fields, named by the header line; empty or missing
     fields NULL, extra fields ignored, no trimming."""
-    lines = read_table(spark, tables, "provider_lines").select("line_id", "line")
+    lines = read_table(spark, tables, table).select("line_id", "line")
     header = feed_header(lines)
     if header is None:
         raise ValueError("provider extract is empty")
@@ -64,11 +66,26 @@ def normalized(rows: DataFrame) -> DataFrame:
 def provider_current_versions(spark: SparkSession, tables: str) -> DataFrame:
     """The normalised extract with one version of each provider: a current one if
     there is any, then the newest start date, then the highest line."""
-    rows = provider_rows(spark, tables).filter(F.col("PROV_ID").isNotNull())
+    return normalized(current_versions(provider_rows(spark, tables)))
+
+
+def current_versions(rows: DataFrame) -> DataFrame:
+    """One row of each provider, as ``provider_current_versions`` picks it."""
+    rows = rows.filter(F.col("PROV_ID").isNotNull())
     rank = F.struct(F.coalesce(F.col("ETL_IS_CURR_IND") == "Y", F.lit(False)),
                     strict_date("ETL_RCD_START_DT", **ISO), "line_id")
     latest = rows.groupBy("PROV_ID").agg(F.max_by(F.struct(*rows.columns), rank).alias("row"))
-    return normalized(latest.select("row.*"))
+    return latest.select("row.*")
+
+
+def provider_taxonomy_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Providers per taxonomy code and status, from their current versions."""
+    rows = provider_rows(spark, tables, "provider_taxonomy_lines")
+    current = current_versions(rows.select("line_id", "PROV_ID", "ETL_IS_CURR_IND", "ETL_RCD_START_DT", TAXONOMIES))
+    parts = split_to_columns(explode_packed(current, TAXONOMIES, "$"), TAXONOMIES, "|", 2)
+    code, status = (F.nullif(strip_spaces_tabs(f"{TAXONOMIES}{i}"), F.lit("")) for i in (1, 2))
+    once = parts.select(code.alias("taxonomy_code"), status.alias("status"), "PROV_ID").filter("taxonomy_code IS NOT NULL")
+    return once.distinct().groupBy("taxonomy_code", "status").agg(F.count(F.lit(1)).alias("providers"))
 
 
 # ---------------------------------------------------------------------------
@@ -117,3 +134,22 @@ CURRENT_PROVIDERS_SQL = (
     "{'current': coalesce(ETL_IS_CURR_IND = 'Y', false), "
     "'started': coalesce(CAST(try_strptime(ETL_RCD_START_DT, '%Y-%m-%d') AS DATE), DATE '0001-01-01'), 'line': line_id}) "
     "FROM parsed WHERE PROV_ID IS NOT NULL GROUP BY PROV_ID)")
+
+TAXONOMY_COUNTS_SQL = """
+WITH rows AS (
+  SELECT line_id, string_split(line, '~') AS f FROM provider_taxonomy_lines
+  WHERE line <> (SELECT line FROM provider_taxonomy_lines ORDER BY line_id LIMIT 1)),
+parsed AS (SELECT line_id, """ + ", ".join(
+    f"nullif(f[{PROVIDER_FIELDS.index(n) + 1}], '') AS {n}" for n in
+    ("PROV_ID", "ETL_IS_CURR_IND", "ETL_RCD_START_DT", TAXONOMIES)) + """ FROM rows),
+current AS (
+  SELECT * FROM parsed WHERE PROV_ID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY PROV_ID ORDER BY coalesce(ETL_IS_CURR_IND = 'Y', false) DESC,
+    CASE WHEN regexp_full_match(ETL_RCD_START_DT, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(ETL_RCD_START_DT AS DATE) END
+    DESC NULLS LAST, line_id DESC) = 1),
+items AS (
+  SELECT PROV_ID, list_transform(string_split(item, '|'), lambda p: nullif(trim(p, chr(9) || ' '), '')) AS parts
+  FROM (SELECT PROV_ID, unnest(string_split(PROV_TAXNMY_DTL, '$')) AS item FROM current))
+SELECT parts[1] AS taxonomy_code, parts[2] AS status, COUNT(DISTINCT PROV_ID) AS providers
+FROM items WHERE parts[1] IS NOT NULL GROUP BY 1, 2
+"""

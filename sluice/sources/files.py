@@ -2,9 +2,9 @@
 
 Formats are addressed by short name (csv, parquet, json, avro, xml). Avro is
 reached through its file-format class, which ships with Spark SQL but is not
-always registered under the short name. The CSV and XML options below make a
-write followed by a read return the same strings: NULL stays NULL, '' stays '',
-outer spaces and leading zeros survive.
+always registered under the short name. A write followed by a read returns the
+same strings in every format: NULL stays NULL, '' stays '', and outer spaces,
+leading zeros, line breaks and control characters survive.
 """
 
 from __future__ import annotations
@@ -13,7 +13,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+
+from sluice.functions.xml_text import decode_xml_text, encode_xml_text
+from sluice.sources.shape import typed_columns
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -26,7 +29,9 @@ LIKE_NULL = r"^\\+N\z"
 # Values may hold line breaks, so a CSV file is read by one task; this bounds its size.
 CSV_FILE_ROWS = 1_000_000
 
+# Without a fixed line separator, the first line break inside a value is taken for it.
 CSV_WRITE_OPTIONS = {
+    "lineSep": "\n",
     "nullValue": CSV_NULL,
     "emptyValue": '""',
     "escape": '"',
@@ -36,6 +41,7 @@ CSV_WRITE_OPTIONS = {
 }
 
 CSV_READ_OPTIONS = {
+    "lineSep": "\n",
     "nullValue": CSV_NULL,
     "emptyValue": "",
     "escape": '"',
@@ -57,11 +63,38 @@ def spark_format(fmt: str) -> str:
     return AVRO_FORMAT if fmt == "avro" else fmt
 
 
+def _mark(text: Column) -> Column:
+    return F.when(text.rlike(LIKE_NULL), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unmark(text: Column) -> Column:
+    return F.when(text.rlike(LIKE_NULL), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _texts_changed(value: Column, kind: DataType, change: Callable[[Column], Column]) -> Column:
+    """``value`` with ``change`` applied to every string in it, nested ones included."""
+    if isinstance(kind, StringType):
+        return change(value)
+    if isinstance(kind, ArrayType) and _has_text(kind):
+        return F.transform(value, lambda v: _texts_changed(v, kind.elementType, change))
+    if isinstance(kind, MapType) and _has_text(kind.valueType):
+        return F.transform_values(value, lambda _, v: _texts_changed(v, kind.valueType, change))
+    if isinstance(kind, StructType) and _has_text(kind):
+        fields = [_texts_changed(value.getField(f.name), f.dataType, change).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def _has_text(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return any(_has_text(f.dataType) for f in kind.fields)
+    return isinstance(kind, StringType) or isinstance(kind, ArrayType) and _has_text(kind.elementType) or (
+        isinstance(kind, MapType) and _has_text(kind.valueType))
+
+
 def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    """``df`` with every string column that looks like the NULL marker changed."""
-    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
-    cols = ((F.col(f"`{c}`"), c) for c in df.columns)
-    return df.select(*(F.when(c.rlike(LIKE_NULL), change(c)).otherwise(c).alias(n) if n in texts else c for c, n in cols))
+    """``df`` with ``change`` applied to every string in it."""
+    return df.select(*(_texts_changed(F.col(f"`{f.name}`"), f.dataType, change).alias(f.name) for f in df.schema.fields))
 
 
 def no_marker_options(path: str) -> dict[str, str]:
@@ -97,12 +130,13 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
     fmt = fmt.lower()
     opts: dict[str, str] = {}
     if fmt == "csv":
-        df = _each_text(df, lambda c: F.concat(F.lit("\\"), c))
+        df = _each_text(df, _mark)
         opts.update(CSV_WRITE_OPTIONS)
         opts["header"] = "true" if header else "false"
         if num_files is None:
             opts["maxRecordsPerFile"] = str(CSV_FILE_ROWS)
     elif fmt == "xml":
+        df = _each_text(df, encode_xml_text)
         opts.update({"rootTag": root_tag, "rowTag": row_tag})
     if not markers:
         opts.update(no_marker_options(path))
@@ -118,22 +152,22 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
 
 
 def read_files(spark: SparkSession, path: str, fmt: str, schema: StructType | str | None, *,
-               header: bool = False, row_tag: str = "row", infer: bool = False,
+               header: bool = False, row_tag: str = "row", infer: bool = False, coded: bool = True,
                options: dict[str, str] | None = None) -> DataFrame:
     """Read ``path`` in ``fmt``.
 
     With a declared ``schema`` there is no inference pass and values keep
     their text (leading zeros, partition values such as '03'). Without one,
     CSV columns take their names from the header and stay strings unless
-    ``infer`` asks for a sampling pass that guesses types.
+    ``infer`` asks for a pass over all rows that finds types which keep each text. ``coded`` is for XML:
+    whether ``write_files`` wrote it, and text like ``_x0001_`` stands for a
+    character that XML can't hold.
     """
     fmt = fmt.lower()
     opts: dict[str, str] = {}
     if fmt == "csv":
         opts.update(CSV_READ_OPTIONS)
         opts["header"] = "true" if header else "false"
-        if schema is None:
-            opts["inferSchema"] = "true" if infer else "false"
     elif fmt == "xml":
         opts.update(XML_READ_OPTIONS)
         opts["rowTag"] = row_tag
@@ -142,7 +176,10 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: StructType | st
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.load(path)
-    return _each_text(df, lambda c: F.substr(c, F.lit(2))) if fmt == "csv" else df
+    if fmt == "csv":
+        df = _each_text(df, _unmark)
+        return typed_columns(df) if infer and schema is None else df
+    return _each_text(df, decode_xml_text) if fmt == "xml" and coded else df
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:

@@ -11,7 +11,8 @@ SCHEMA = "k string, v string"
 # spaces, separators, quotes, markup characters and non-ASCII text.
 TRICKY = [("a", "007"), ("b", ""), ("c", None), ("d", "  spaced  "), ("e", 'x,"y"'),
           ("f", "<b>&amp;</b>"), ("g", "Zoë – café"), ("h", "\ttab"), ("i", "two\nlines"), ("j", "\r"), ("k", "a\r\nb"),
-          ("l", "\\N"), ("m", "\\\\N"), ("n", "\\"), ("o", '"\n,"')]
+          ("l", "\\N"), ("m", "\\\\N"), ("n", "\\"), ("o", '"\n,"'), ("p", "\x01\x02\x1f"), ("q", "_x0001_ _x005F_x0001_"),
+          ("r", "_x0001\x02_"), ("s", "\x00\ufffe\uffff\x7f\x85\u2028")]
 
 
 @pytest.mark.parametrize("fmt", FORMATS)
@@ -22,6 +23,31 @@ def test_round_trip_is_lossless(spark, scratch, fmt):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+@pytest.mark.parametrize("fmt", FORMATS)
+def test_each_string_survives_alone_in_the_first_row(spark, scratch, fmt):
+    """Files without a header, whose first line break may lie inside a value."""
+    df = spark.createDataFrame([(v, "x", n) for n, v in TRICKY], "v string, w string, n string")
+    write_files(df, f"{scratch}/{fmt}", fmt, partition_by=["n"])
+    back = read_files(spark, f"{scratch}/{fmt}", fmt, df.schema)
+    assert sorted(back.select(df.columns).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_xml_holds_every_character(spark, scratch):
+    chars = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000] + ["\U0001f600", "\U0010ffff"]
+    rows = [(i, "".join(chars[i:i + 500])) for i in range(0, len(chars), 500)] + [(-1 - i, c) for i, c in enumerate(chars[:300])]
+    df = spark.createDataFrame(rows, "k long, v string")
+    nested = df.select("k", F.struct("v", F.array("v").alias("a")).alias("s"))
+    write_files(nested, f"{scratch}/xml", "xml")
+    back = read_files(spark, f"{scratch}/xml", "xml", nested.schema)
+    assert sorted((r.k, r.s.v, r.s.a[0]) for r in back.collect()) == sorted((k, v, v) for k, v in rows)
+
+
+def test_xml_text_is_written_as_it_is(spark, scratch):
+    """Only codes and characters that XML can't hold are written differently."""
+    write_files(spark.createDataFrame([("snake_case _x12_ Zoë",)], "v string"), f"{scratch}/xml", "xml", num_files=1)
+    assert "<v>snake_case _x12_ Zoë</v>" in spark.read.text(f"{scratch}/xml", wholetext=True).first().value
+
+
 def test_outputs_hold_only_data_files(spark, scratch):
     df = spark.createDataFrame(TRICKY, SCHEMA)
     write_files(df, f"{scratch}/one", "csv", header=True, num_files=1)
