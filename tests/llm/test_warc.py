@@ -77,7 +77,7 @@ def test_damage_costs_only_the_records_it_hits(pack, seed):
 
 
 def test_whole_file_compression_cut_short_and_other_data():
-    records = [made(k) for k in range(8)]
+    records = sorted((made(k) for k in range(8)), key=len)
     whole = gzip.compress(b"".join(records))
     assert len(ids(warc.scan(whole))) == 8
     cut = list(warc.scan(whole[: len(whole) * 9 // 10]))
