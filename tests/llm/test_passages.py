@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from sluice.llm import decontaminate, suffix_dedup
 
 
@@ -24,11 +27,23 @@ def test_repeated_passages_match_comparing_all_strings(spark):
     texts += ["z" * 300, "z" * 49, "z" * 50, "", None, passages[0], passages[0]]
     rows = [(k * 3 - 50, t) for k, t in enumerate(texts)]
     docs = spark.createDataFrame([(k, t, 0) for k, t in rows], "doc_id long, text string, shard int")
-    for size in (2000, 10**9):
-        assert sorted(map(tuple, suffix_dedup.cut_repeats(docs, shard_bytes=size).collect())) == slow_cut(rows, 50)
+    for size, fan in [(2000, 256), (10**9, 256), (2000, 2), (1000, 3)]:
+        got = suffix_dedup.cut_repeats(docs, shard_bytes=size, fan=fan)
+        assert sorted(map(tuple, got.collect())) == slow_cut(rows, 50)
     assert suffix_dedup.cut_repeats(docs.where("false")).count() == 0
 
 
+def test_runs_of_one_character_stay_small():
+    """A megabyte of dashes is one piece, sent once, and so is a line that a document repeats."""
+    line = b"the same words stand here again and again, until the page is full.\n"
+    texts = ["-" * 1_000_000, (line * 3000).decode(), "=-" * 30_000]
+    shard = suffix_dedup.Shard(pa.table({"doc_id": [1, 2, 3], "text": texts}), 50, 4)
+    starts, strings = shard.pieces(np.sort(shard.anchors()[0]))
+    assert strings.sum() == sum(map(len, texts)) - 3 * 49
+    sent = {shard.text[a : a + n + 49] for a, n in zip(starts.tolist(), strings.tolist())}
+    assert sum(map(len, sent)) < 1_100_000
+
+
 def test_real_texts_match_comparing_all_strings(spark, odd_tables):
     docs = spark.read.parquet(f"{odd_tables}/documents.parquet").select("doc_id", "text").where("doc_id % 2 = 0")
     got = suffix_dedup.cut_repeats(docs, shard_bytes=200_000).collect()
