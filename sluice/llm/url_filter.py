@@ -4,16 +4,25 @@ Rules name a host, with all its subdomains, and the start of a path; the longest
 rule that fits decides. Pages that no rule covers are judged by path templates
 learned from those that a rule does.
 
-The paths of a host form a tree. Segments that vary, such as numbers and titles,
-become wildcards, so that a branch is a template like ``/en/*``. Branches below
-one node with about the same share of blocked pages are merged, to judge them on
-more evidence. A template is rejected if over half of its labelled pages are
-blocked; where a host has few or none, the same template on other hosts fills in
-(additive smoothing). A template without labelled pages anywhere is allowed.
+The paths of a host form a tree. A segment that many pages share is a branch of
+its own; where there are many different segments with few pages each, such as
+numbers and titles, they vary and share one branch ``*``. A page's template is
+its way down that tree, like ``/en/*``, for as long as there are enough pages to
+tell branches apart. The paths of all hosts together form one more tree.
+
+Branches below one node are merged if a two-sample test finds no difference
+between their shares of blocked pages, so that they are judged on more evidence.
+A template is rejected if over half of its labelled pages are blocked. Few or no
+labelled pages count together with ``WEIGHT`` pages of the node above, and so on
+up to the top, where the tree of all hosts comes in (additive smoothing). A page
+without evidence anywhere is allowed.
 """
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +36,9 @@ RULES = {  # host and start of the path: verdict
     "net/es/": "block",
     "net/fr/": "block",
 }
-DEPTH = 4  # segments of a path that tell templates apart; all that follow are one wildcard
-LEAST = 5  # pages that a segment needs to stay a name
-HOST_SHARE = 0.1  # a segment stays a name from this share of the pages around it on its host,
-SHARE = 0.01  # or on all hosts
-WEIGHT = 5.0  # labelled pages that the next wider evidence counts as
-LIKENESS = 10  # branches whose blocked shares round to the same one of so many steps are merged
+LEAST = 5  # pages that a segment needs to be a branch, or as many as the root of the number of segments beside it
+WEIGHT = 5.0  # labelled pages that the node above counts as
+DIFFERENT = 1.96  # standard errors between the shares of branches that are not merged
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,36 +59,55 @@ def rule_for(host: Column, path: Column, rules: dict[str, str] = RULES) -> Colum
     return F.coalesce(*(F.when(fits(r), r) for r in sorted(rules, key=lambda r: (-len(r), r))))
 
 
-def _common(segments: DataFrame, node: list[str], share: float) -> DataFrame:
-    """The segments ``name`` below each node that hold enough of its pages to stay names."""
-    pages = segments.groupBy(*node).agg(F.sum("n").alias("n_node"))
-    often = segments.where(F.col("n") >= LEAST).join(pages, node)
-    return often.where(F.col("n") >= share * F.col("n_node")).select(*node, "name")
-
-
 def templates(paths: DataFrame) -> DataFrame:
-    """``paths`` with the ``template`` of each path and its ``parent``, the template one segment up.
+    """``tree``, ``path`` and the ``nodes`` on the path's way down the tree, from ``tree``, ``path`` and ``n`` pages.
 
-    ``paths`` has ``host``, ``path``, ``n`` pages, and how many of these are ``known`` and ``bad``.
+    All trees grow one level at a time, until no node has ``LEAST`` pages with
+    further segments. The last node is the path's template.
+    """
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
+    rows = paths.select("tree", "path", "n", segments.alias("segments"), F.array(F.lit("")).alias("nodes"),
+                        (F.size(segments) > 0).alias("open"))
+    level = 0
+    while True:
+        rows = rows.withColumn("node", F.element_at("nodes", -1)).withColumn("name", F.get("segments", F.lit(level))).checkpoint()
+        going = rows.where("open")
+        if going.isEmpty():
+            return rows.select("tree", "path", "nodes")
+        values = going.groupBy("tree", "node", "name").agg(F.sum("n").alias("pages"))
+        nodes = values.groupBy("tree", "node").agg(F.count("*").alias("values"), F.sum("pages").alias("in_node")).where(
+            F.col("in_node") >= LEAST)
+        branches = values.where(F.col("pages") >= LEAST).join(nodes, ["tree", "node"]).where(
+            F.col("pages") >= F.sqrt("values")).select("tree", "node", "name", F.lit(True).alias("branch"))
+        joined = (rows.join(branches, ["tree", "node", "name"], "left")
+                  .join(nodes.select("tree", "node", F.lit(True).alias("large")), ["tree", "node"], "left"))
+        step = F.when(F.col("branch"), F.concat(F.lit("/"), "name")).when(F.col("large"), "/*").otherwise("/**")
+        nodes_now = F.when(F.col("open"), F.concat("nodes", F.array(F.concat("node", step)))).otherwise(F.col("nodes"))
+        level += 1
+        rows = joined.select("tree", "path", "n", "segments", nodes_now.alias("nodes"),
+                             (F.col("open") & F.coalesce("large", F.lit(False)) & (F.size("segments") > level)).alias("open"))
+
+
+def merge_branches(branches: pd.DataFrame) -> pd.DataFrame:
+    """The branches below one node, each with the labelled and blocked pages of all that it is merged with.
+
+    In the order of their shares, a branch joins those before it unless their
+    shares differ by ``DIFFERENT`` standard errors.
     """
-    tree = (paths.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
-            .withColumn("parent", F.lit("")).withColumn("template", F.lit("")))
-    for level in range(DEPTH):
-        tree = tree.withColumn("name", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
-        here = tree.groupBy("host", "template", "name").agg(F.sum("n").alias("n"))
-        spread = here.groupBy("template", "name").agg(F.sum("n").alias("n"))
-        # Rare segments are wildcards whatever surrounds them, so only the others are looked up.
-        on_host = _common(here, ["host", "template"], HOST_SHARE).withColumn("on_host", F.lit(True))
-        overall = _common(spread, ["template"], SHARE).withColumn("overall", F.lit(True))
-        named = F.coalesce("on_host", "overall", F.lit(False))
-        step = F.when(F.col("name") == "", "").when(named, F.concat(F.lit("/"), "name")).otherwise("/*")
-        tree = (tree.join(on_host, ["host", "template", "name"], "left").join(overall, ["template", "name"], "left")
-                .withColumn("step", step)
-                .withColumn("parent", F.when(F.col("step") == "", F.col("parent")).otherwise(F.col("template")))
-                .withColumn("template", F.concat("template", "step"))
-                .select("host", "path", "n", "known", "bad", "segments", "parent", "template").checkpoint())
-    tail = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
-    return tree.withColumn("template", F.concat("template", tail)).drop("segments")
+    share = (branches["bad"] + 1) / (branches["known"] + 2)
+    branches = branches.assign(share=share).sort_values(["share", "node"], ignore_index=True)
+    group, known, bad = [], 0, 0
+    for k, b in zip(branches["known"].tolist(), branches["bad"].tolist()):
+        both = (bad + b + 1) / (known + k + 2)
+        error = math.sqrt(both * (1 - both) * (1 / (known + 2) + 1 / (k + 2)))
+        if known and (b + 1) / (k + 2) - (bad + 1) / (known + 2) < DIFFERENT * error:
+            known, bad = known + k, bad + b
+            group.append(group[-1])
+        else:
+            known, bad = k, b
+            group.append(len(group))
+    totals = branches.groupby(group)[["known", "bad"]].transform("sum")
+    return branches.assign(known=totals["known"], bad=totals["bad"])[["tree", "node", "known", "bad"]]
 
 
 def judge(pages: DataFrame) -> DataFrame:
@@ -93,21 +118,30 @@ def judge(pages: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(pages.sparkSession)
     counted = pages.groupBy("host", "path").agg(
-        F.count("*").alias("n"), F.count("blocked").alias("known"), F.count_if("blocked").alias("bad"))
-    tree = templates(counted)
-    branches = tree.groupBy("host", "parent", "template").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad"))
-
-    def share(bad: Column, known: Column, wider: Column) -> Column:
-        return (bad + WEIGHT * wider) / (known + WEIGHT)
-
-    shapes = branches.groupBy("template").agg(share(F.sum("bad"), F.sum("known"), F.lit(0.5)).alias("elsewhere"))
-    alike = (branches.join(shapes, "template")
-             .withColumn("like", F.round(LIKENESS * share(F.col("bad"), F.col("known"), F.col("elsewhere")))))
-    merged = (alike.groupBy("host", "parent", "like")
-              .agg(share(F.sum("bad"), F.sum("known"), F.avg("elsewhere")).alias("blocked_share")))
-    judged = alike.join(merged, ["host", "parent", "like"]).select("host", "parent", "template", "blocked_share")
-    return (tree.join(judged, ["host", "parent", "template"])
-            .select("host", "path", "template", "blocked_share"))
+        F.count("*").alias("n"), F.count("blocked").alias("known"), F.count_if("blocked").alias("bad")).checkpoint()
+    # A host's own tree is named '/' and the host, that of all hosts ''.
+    own = counted.withColumn("tree", F.concat(F.lit("/"), "host")).drop("host")
+    overall = counted.groupBy("path").agg(*(F.sum(c).alias(c) for c in ("n", "known", "bad"))).withColumn("tree", F.lit(""))
+    paths = own.unionByName(overall)
+    placed = templates(paths).join(paths, ["tree", "path"])
+    leaves = placed.groupBy("tree", "nodes").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad"))
+    steps = leaves.select("tree", "nodes", "known", "bad", F.posexplode("nodes").alias("level", "node")).withColumn(
+        "above", F.get("nodes", F.col("level") - 1))
+    evidence = steps.groupBy("tree", "above", "node").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad"))
+    merged = evidence.where("known > 0").groupBy("tree", "above").applyInPandas(
+        merge_branches, "tree string, node string, known long, bad long")
+    # From the top down, the share at a node is (bad + WEIGHT * share above) / (known + WEIGHT): a + b * the share at the top.
+    on_way = steps.select("tree", "nodes", "level", "node").join(merged, ["tree", "node"], "left")
+    weighed = on_way.groupBy("tree", "nodes").agg(F.array_sort(F.collect_list(F.struct(
+        "level", F.coalesce("known", F.lit(0)).alias("known"), F.coalesce("bad", F.lit(0)).alias("bad")))).alias("way"))
+    line = F.aggregate("way", F.struct(F.lit(0.0).alias("a"), F.lit(1.0).alias("b")), lambda above, node: F.struct(
+        ((node["bad"] + WEIGHT * above["a"]) / (node["known"] + WEIGHT)).alias("a"),
+        (WEIGHT * above["b"] / (node["known"] + WEIGHT)).alias("b")))
+    judged = placed.select("tree", "path", "nodes").join(weighed.select("tree", "nodes", line.alias("line")), ["tree", "nodes"])
+    everywhere = judged.where("tree = ''").select("path", (F.col("line.a") + F.col("line.b") / 2).alias("top"))
+    return (judged.where("tree <> ''").join(everywhere, "path")
+            .select(F.substr("tree", F.lit(2)).alias("host"), "path", F.element_at("nodes", -1).alias("template"),
+                    (F.col("line.a") + F.col("line.b") * F.col("top")).alias("blocked_share")))
 
 
 def filter_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url",
