@@ -67,7 +67,7 @@ def fold_events(events: DataFrame) -> DataFrame:
               .agg(F.max(F.struct("seq", "kind", "text")).alias("reset")))
     # What a later edit or regeneration has replaced is dropped before anything is gathered.
     tails = (changes.join(resets, ["conv_id", "target"], "left")
-             .where("reset is null or (kind = 'delta' and seq >= reset.seq)").groupBy("conv_id", "target")
+             .where("reset is null or (kind = 'delta' and seq > reset.seq)").groupBy("conv_id", "target")
              .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("seq", "text"))), lambda d: d["text"]), "")
                   .alias("tail")))
     whole = F.concat(F.coalesce("reset.text", "text"), F.coalesce("tail", F.lit("")))

@@ -37,7 +37,7 @@ from sluice.sources.tables import read_table
 SHARED_WORDS = 5
 PAIRED_WORDS = 7
 SIMILARITY = 0.8
-FREQUENT = 10, 1e-4  # a triple is frequent in more texts than this, and than this share of them
+FREQUENT = 10, 1e-4  # a triple is frequent in more texts than this, and than this share of them, besides whole copies
 BLOCK_WORDS = 500_000
 BLANKED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))  # ASCII marks end words
 UNSPACED = ("\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff"
@@ -219,8 +219,10 @@ def _seeded(docs: DataFrame, text: str, block: DataFrame) -> Items:
     for r in found:
         frequency[r["key"]] = r["n"]
     least, share = FREQUENT
-    frequent = frequency[:-1] > max(least, share * frequency[-1])
-    return items.seeds(frequent[np.searchsorted(keys, items.keys)])
+    texts_with = frequency[np.searchsorted(keys, items.keys)]
+    copies = np.full(len(items.words), np.iinfo(np.int64).max)  # as many texts as hold an item's rarest triple may hold it whole
+    np.minimum.at(copies, items.item, texts_with)
+    return items.seeds(texts_with - copies[items.item] > max(least, share * frequency[-1]))
 
 
 def _items(benchmark: DataFrame, item_id: str, item_text: str) -> DataFrame:

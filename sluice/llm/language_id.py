@@ -31,7 +31,10 @@ from sluice.sources.tables import read_table
 UNDETERMINED = "und"
 PER_LANGUAGE = 5000
 WORDS_KEPT = 200_000
+PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "¡¿«»“”„’‘…–—"
 LONG = 100  # bytes of a word above which sums of plain probabilities could leave the range of a double
+RANDOM_LETTER = np.log(1 / 40)  # log probability of each letter of a text in no language
+DOUBT = 20.0  # how much likelier, as a logarithm, a text is as random letters before it counts as such
 BYTE_SCALE = np.exp(2.0)  # keeps the probabilities of short words near 1 while they are summed
 
 
@@ -82,13 +85,14 @@ def train(labelled: DataFrame, vocabulary: Vocabulary, text: str = "text", langu
           per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Fit piece probabilities on rows with a text and a language; other rows are left out.
 
-    Needs at least one such row. Repeated rows count as often as they occur.
+    Repeated rows count as often as they occur. Without any such row the model
+    knows no language.
     """
     rows = (labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("lang"))
             .where("text is not null and lang is not null"))
     totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not totals:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((len(vocabulary.texts) + 1, 0)), vocabulary)
     share = F.create_map(*(F.lit(x) for k, n in totals.items() for x in (k, min(1.0, per_language / n))))
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
@@ -119,50 +123,66 @@ class Identifier:
         self.model, self.words_kept = model, words_kept
         self.known: dict[str, int] = {}
         self.scores = np.empty((0, len(model.languages)))
+        self.letters = np.empty(0)  # of words of letters alone, and a blank
 
     def _learn(self, words: list[list[str]]) -> None:
         if len(self.known) > self.words_kept:
-            self.known, self.scores = {}, self.scores[:0]
+            self.known, self.scores, self.letters = {}, self.scores[:0], self.letters[:0]
         new = list(set().union(*words) - self.known.keys())
         blocks = [self.model.word_scores(new[k : k + 16_000]) for k in range(0, len(new), 16_000)]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.scores = np.concatenate([self.scores, *blocks])
+        letters = [len(w) + 1 if w.strip(PUNCTUATION).isalpha() else 0 for w in new]
+        self.letters = np.concatenate([self.letters, letters])
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The language of each text and its probability among the learned ones."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language of each text, its probability among the learned ones, and whether the text fits it.
+
+        It doesn't if random letters would more probably give its words.
+        """
+        fits = np.ones(len(texts), dtype=bool)
+        if not self.model.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.array([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
         words = [words_of(t or "") for t in texts]
         self._learn(words)
         names, sure = [], np.zeros(len(texts))
         for k, (text, own) in enumerate(zip(texts, words)):
             if not any(map(str.isalpha, text or "")):
                 names.append(UNDETERMINED)
+                fits[k] = False
                 continue
             rows = np.fromiter(map(self.known.__getitem__, own), dtype=np.int64, count=len(own))
             total = self.scores[rows].sum(axis=0)
             best = int(total.argmax())
             names.append(self.model.languages[best])
             sure[k] = 1 / np.exp(total - total[best]).sum()
-        return names, sure
+            letters = self.letters[rows]
+            fits[k] = (self.scores[rows, best] - letters * RANDOM_LETTER)[letters > 0].sum() > -DOUBT
+        return names, sure, fits
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", lang_pred: str = "lang_pred",
-             score: str = "score") -> DataFrame:
+             score: str = "score", fits: str | None = None) -> DataFrame:
     """``docs`` with the predicted language of ``text`` and its probability.
 
+    With ``fits`` a column of that name tells whether the text is likelier in that
+    language than as random letters. Where no language was learned, all texts are
+    ``und``, and those with letters fit.
+
     A text that is null or has no letter is ``und`` with score 0; ties go to the
     language that sorts first. Columns of ``docs`` named like the new ones are
     replaced. Repeated rows stay; an empty table gives an empty result.
     """
-    added = {lang_pred: T.StringType(), score: T.DoubleType()}
+    added = {lang_pred: T.StringType(), score: T.DoubleType()} | ({fits: T.BooleanType()} if fits else {})
     kept = [c for c in docs.columns if c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = Identifier(model)
         for whole in batches:
             for batch in bounded(whole, kept.index(text)):
-                names, sure = identifier.predict(batch.column(kept.index(text)).to_pylist())
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(sure)],
-                                                 names=[*kept, *added])
+                names, sure, fit = identifier.predict(batch.column(kept.index(text)).to_pylist())
+                found = [pa.array(names, pa.string()), pa.array(sure), pa.array(fit)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *found[: len(added)]], names=[*kept, *added])
 
     fields = [docs.schema[c] for c in kept] + [T.StructField(c, t) for c, t in added.items()]
     return docs.select(*(F.col(f"`{c}`") for c in kept)).mapInArrow(run, T.StructType(fields))

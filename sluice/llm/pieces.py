@@ -90,7 +90,6 @@ class Vocabulary:
     def load(cls, model_file: str) -> Vocabulary:
         import sentencepiece
 
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         scores = np.array([model.get_score(i) for i in range(len(model))])
         texts, plain, byte_ids = [], [], np.full(256, -1, dtype=np.int32)
@@ -106,8 +105,10 @@ class Vocabulary:
             raise ValueError(f"{model_file} has no byte pieces to fall back on")
         if any(SPACE.encode() in p.lstrip(SPACE.encode()) for p in plain):
             raise ValueError(f"{model_file} has pieces that run across a blank")
-        return cls(texts, log_scores(scores, np.array([bool(p) for p in plain])), byte_ids,
-                   Trie.build(plain))
+        is_plain = np.array([bool(p) for p in plain])
+        if (scores[is_plain] % 1 == 0).all():  # merge ranks
+            scores = log_scores(scores, is_plain)
+        return cls(texts, scores, byte_ids, Trie.build(plain))
 
 
 def default_model() -> str:

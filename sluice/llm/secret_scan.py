@@ -59,6 +59,7 @@ RULES = (
     Rule("service_token", "gh[oprsu]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}"),
 )
 BASE = ("assign", "access", "hex")
+GROUP = 200  # secrets covered between two copies of a text
 
 
 def blob_name(text: str) -> Column:
@@ -129,7 +130,7 @@ def find_secrets(versions: DataFrame, ledger_dir: str, text: str = "text", rules
     names = F.array(*(F.lit(r.name) for r in rules))
     kinds = F.array(*(F.lit(r.kind) for r in rules))
     known = F.filter("spans", lambda s: F.array_contains(names, s["rule"]))
-    ordered = F.sort_array(F.transform(F.flatten(F.collect_list(known)), lambda s: F.struct(
+    ordered = F.sort_array(F.transform(F.array_distinct(F.flatten(F.collect_list(known))), lambda s: F.struct(
         s["start"].alias("start"), F.array_position(names, s["rule"]).alias("rank"), s["stop"].alias("stop"))))
     found = (read_ledger(versions.sparkSession, ledger_dir).where(F.size("spans") > 0).groupBy("blob")
              .agg(ordered.alias("found")))
@@ -142,24 +143,41 @@ def find_secrets(versions: DataFrame, ledger_dir: str, text: str = "text", rules
 
 
 def redacted(text: Column, secrets: Column, mark: str = MARK) -> Column:
-    """``text`` with a mark in place of each stretch that the sorted ``secrets`` cover."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    """``text`` with a mark in place of each stretch that the sorted ``secrets`` cover.
 
-    def cover(done: Column, s: Column) -> Column:
-        gap = F.when(s["start"] >= done["at"], F.concat(
-            F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")), F.lit(mark)))
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"),
-                        F.concat(done["out"], F.coalesce(gap, F.lit(""))).alias("out"))
+    Cutting a string counts its characters from the start, so the text is cut as
+    UTF-32, where each takes four bytes. The parts are joined in groups; a long text
+    with very many secrets is not copied once for each.
+    """
+    def covered(wide: Column) -> Column:
+        def part(start: Column, stop: Column) -> Column:
+            return F.substring(wide, (start * 4 + 1).cast("int"), ((stop - start) * 4).cast("int"))
+
+        def cover(done: Column, s: Column) -> Column:
+            gap = F.when(s["start"] >= done["at"], F.concat(part(done["at"], s["start"]), F.encode(F.lit(mark), "UTF-32")))
+            return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.concat(done["out"], F.coalesce(gap, nothing)).alias("out"))
+
+        def cover_group(done: Column, first: Column) -> Column:
+            own = F.aggregate(F.slice(secrets, first, GROUP), F.struct(done["at"].alias("at"), nothing.alias("out")), cover)
+            return F.struct(own["at"].alias("at"), F.concat(done["out"], own["out"]).alias("out"))
 
-    return F.when(F.size(secrets) == 0, text).otherwise(F.aggregate(
-        secrets, start, cover,
-        lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))))
+        nothing = F.lit(b"")
+        start = F.struct(F.lit(0).cast("bigint").alias("at"), nothing.alias("out"))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(secrets), F.lit(1)), F.lit(GROUP))
+        return F.aggregate(firsts, start, cover_group,
+                           lambda done: F.concat(done["out"], part(done["at"], F.octet_length(wide) / 4)))
 
+    once = F.transform(F.array(F.encode(text, "UTF-32")), covered)  # encodes the text once, not for each secret
+    return F.when(F.size(secrets) == 0, text).otherwise(F.decode(once[0], "UTF-32"))
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets per document: counts of the base kinds, a digest of their spans, and all spans as text."""
+
+def document_secrets(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets per document: counts of the base kinds, a digest of their spans, and all spans as text.
+
+    With the ``ledger_dir`` of an earlier run, only texts and rules that are new since then are scanned.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = find_secrets(docs, work_dir(spark, "secret_ledger")).drop("text")
+    found = find_secrets(docs, ledger_dir or work_dir(spark, "secret_ledger")).drop("text")
 
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")

@@ -64,6 +64,16 @@ def leaking_texts():
     }
 
 
+def test_copies_elsewhere_do_not_hide_a_leak(spark):
+    """An edited copy with one unbroken triple is found, whether or not others copy the item whole."""
+    words = ITEM.split()
+    edited = " ".join(w + " so" if k > 2 and k % 2 == 0 else w for k, w in enumerate(words))
+    items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    for copies in (0, 30):
+        docs = spark.createDataFrame([(0, edited), *((k, ITEM) for k in range(1, copies + 1))], "doc_id long, text string")
+        assert {r.doc_id for r in decontaminate.find_leaks(docs, items).collect()} == set(range(copies + 1))
+
+
 def test_leaks_survive_edits(spark):
     texts = leaking_texts()
     docs = spark.createDataFrame([(k, t, "x") for k, t in texts.items()], "doc_id long, text string, item_id string")

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -92,8 +93,51 @@ def test_languages_are_learned_and_told_apart(spark, vocabulary):
     assert all(got[k].lang_pred == lang and got[k].score > 0.9 for k, _, lang in texts[100:])
     assert [(got[k].lang_pred, got[k].score) for k in (1000, 1001, 1002)] == [("und", 0.0)] * 3
     assert got[1003].lang_pred in model.languages
-    with pytest.raises(ValueError):
-        language_id.train(docs.where("false"), vocabulary)
+    noise = [(1, "xq zzkq qqx vvw kkjq"), (2, "der Wasser und"), (3, "UN"), (4, "12 34"), (5, None)]  # made up
+    found = language_id.identify(spark.createDataFrame(noise, "id long, text string"), model, fits="fits").collect()
+    assert {r.id: r.fits for r in found} == {1: False, 2: True, 3: True, 4: False, 5: False}
+
+
+def test_without_labels_no_language_is_known(spark, vocabulary):
+    docs = spark.createDataFrame([(1, "words", None), (2, "12", None), (3, None, "en")], "id long, text string, lang string")
+    for rows in (docs, docs.where("false")):
+        found = language_id.identify(docs, language_id.train(rows, vocabulary), fits="fits").collect()
+        assert {r.id: (r.lang_pred, r.score, r.fits) for r in found} == {
+            1: ("und", 0.0, True), 2: ("und", 0.0, False), 3: ("und", 0.0, False)}
+
+
+class UnigramModel:
+    """Stands in for a model file with log probabilities."""
+
+    pieces = [*(f"<0x{b:02X}>" for b in range(256)), "a", "b", "ab"]
+    scores = [*[-20.0] * 256, -1.5, -2.25, -9.5]
+
+    def __init__(self, model_file):
+        pass
+
+    def __len__(self):
+        return len(self.pieces)
+
+    def id_to_piece(self, i):
+        return self.pieces[i]
+
+    def get_score(self, i):
+        return self.scores[i]
+
+    def is_byte(self, i):
+        return i < 256
+
+    def is_control(self, i):
+        return False
+
+    is_unknown = is_control
+
+
+def test_a_unigram_model_keeps_its_own_scores(monkeypatch):
+    monkeypatch.setattr(sentencepiece, "SentencePieceProcessor", UnigramModel)
+    vocabulary = Vocabulary.load("any")
+    assert vocabulary.scores.tolist() == UnigramModel.scores
+    assert best_pieces([b"ab"], vocabulary)[0].tolist() == [256, 257]  # the two letters are likelier than the pair
 
 
 def test_held_out_accuracy(spark, small_tables):

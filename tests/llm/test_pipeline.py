@@ -8,8 +8,10 @@ def test_stages_take_effect_and_keep_clean_documents(spark, small_tables):
     clean = "This made-up text is about rivers, bridges and the people who mend them every spring after the floods."
     secret = "Our made-up notes say token = 0123456789abcdef0123456789abcdef and then go on about gardens and bees."
     rows = [(9001, clean, "en", "x", 0), (9002, clean, "en", "x", 0), (9003, "12 34 !!", None, "x", 0), (9004, None, None, None, None),
-            (9005, f"Copied from elsewhere: {item}", "en", "x", 0), (9006, secret, "en", "x", 0)]
-    docs = docs.unionByName(spark.createDataFrame(rows, docs.schema)).withColumn("ids", F.lit(1))
+            (9005, f"Copied from elsewhere: {item}", "en", "x", 0), (9006, secret, "en", "x", 0),
+            (9007, "xq zzkq qqx vvw kkjq " * 3, "en", "x", 0)]
+    docs = docs.unionByName(spark.createDataFrame(rows, docs.schema)).withColumns(
+        {c: F.lit(1) for c in ("ids", "row", "found", "Score", "fits", "secrets")})
     left = docs
     for name, stage in corpus_pipeline.STAGES:
         before, left = left, stage(spark, left, small_tables).cache()
