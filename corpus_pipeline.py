@@ -14,10 +14,18 @@ from sluice.session import work_dir
 from sluice.sources.tables import read_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in some language; those without any letter go."""
-    found = language_id.identify(docs, language_id.language_model(docs), lang_pred="_found", score="_score")
-    return found.where(F.col("_found") != language_id.UNDETERMINED).select(*(f"`{c}`" for c in docs.columns))
+    """Documents in one of the languages that their labels teach; letter noise and texts without letters go."""
+    found, score, fits = (unused(docs, c) for c in ("found", "score", "fits"))
+    known = language_id.identify(docs, language_id.language_model(docs), lang_pred=found, score=score, fits=fits)
+    return known.where(F.col(fits)).select(*(f"`{c}`" for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,13 +34,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Ids may repeat or be null, so rows are told apart by a number, which is
     written down for it to stay the same. Null ids come last.
     """
-    folder = work_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    folder, row = work_dir(spark, "numbered"), unused(docs, "row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     numbered = spark.read.parquet(folder)
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.col(row).alias("row"))
     copies = (simhash.near_duplicates(numbered.select(rank.alias("rank"), "text"), doc_id="rank")
-              .where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("_row")))
-    return numbered.join(copies, "_row", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+              .where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias(row)))
+    return numbered.join(copies, row, "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +50,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, a mark in place of each secret in their texts."""
-    found = secret_scan.find_secrets(docs, work_dir(spark, "secret_ledger"), secrets="_secrets")
-    clean = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col("_secrets")))
+    secrets = unused(docs, "secrets")
+    found = secret_scan.find_secrets(docs, work_dir(spark, "secret_ledger"), secrets=secrets)
+    clean = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col(secrets)))
     return clean.withColumn("n_chars", F.length("text").cast("bigint")).select(*(f"`{c}`" for c in docs.columns))
 
 
