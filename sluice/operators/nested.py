@@ -29,6 +29,11 @@ def expand_once(df: DataFrame, struct: Column, keep: Sequence[str] = ()) -> Data
     return df.select(*keep, F.inline(F.array(struct)))
 
 
+def computed_once(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The columns ``cols`` of ``df``, worked out once per row however many conditions read them."""
+    return expand_once(df, F.struct(*cols))
+
+
 def lift_paths(df: DataFrame, paths: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Select dotted struct paths as top-level columns named by the mapping keys."""
     return df.select(*keep, *[F.col(path).alias(alias) for alias, path in paths.items()])

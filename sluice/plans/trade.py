@@ -26,6 +26,7 @@ from sluice.functions.numbers import exact_and_rest, sum_plain_decimal, sum_plai
 from sluice.functions.text import text_part
 from sluice.operators.sql import sql_over_views
 from sluice.operators.filters import any_field_equals, tag_routes
+from sluice.operators.nested import computed_once
 from sluice.sources.delimited import parse_quoted, parse_split
 from sluice.sources.tables import read_table
 from sluice.sources.text import (drop_blank_lines, drop_header_lines, feed_header,
@@ -147,8 +148,8 @@ def any_field_filter(spark: SparkSession, tables: str, token: str = "$") -> Data
 
 def consolidated_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Rows and Value total per Direction and Measure over the four routes."""
-    routed = tag_routes(trade_rows(spark, tables), route_predicates())
-    return (routed.groupBy("Direction", "Measure")
+    rows = computed_once(trade_rows(spark, tables), ["Direction", "Measure", "Value"])
+    return (tag_routes(rows, route_predicates()).groupBy("Direction", "Measure")
                   .agg(F.count(F.lit(1)).alias("row_count"),
                        sum_plain_decimal("Value").alias("value_sum")))
 

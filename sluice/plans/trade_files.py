@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import strip_spaces_tabs, text_part
 from sluice.operators.filters import tag_routes
+from sluice.operators.nested import computed_once
 from sluice.operators.sets import union_all
 from sluice.plans.trade import (COLUMNS_TABLE, DATE_PARTS, ROUTES, TRADE_FIELDS, TRADE_SCHEMA, UNION_SCHEMA,
                                 dollar_rows, route_predicates, string_schema, trade_feed, trade_rows,
@@ -91,7 +92,7 @@ def write_legs(rows: DataFrame, legs, root: str, *, num_files: int | None = None
     is parsed once for all legs.
     """
     taken = reduce(or_, map(_leg_filter, legs))
-    cached = rows.select(*TRADE_FIELDS).filter(taken).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = computed_once(rows, TRADE_FIELDS).filter(taken).persist(StorageLevel.MEMORY_AND_DISK)
     paths: dict[str, str] = {}
     try:
         for leg in legs:
@@ -274,7 +275,7 @@ def unrouted_lines(spark: SparkSession, tables: str, root: str | None = None) ->
 def xml_publish_read(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """The routed union published as XML (root report, rows covid_data), read back."""
     path = path or work_dir(spark, "trade_xml_publish_read")
-    routed = tag_routes(trade_rows(spark, tables), route_predicates(ROUTES))
+    routed = tag_routes(computed_once(trade_rows(spark, tables), TRADE_FIELDS), route_predicates(ROUTES))
     union = with_date_parts(routed.select(*TRADE_FIELDS))
     publish_xml(union, path)
     return read_xml_union(spark, path).select(*UNION_SCHEMA.fieldNames())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from sluice.functions.dates import ISO, strict_date
+from sluice.operators.nested import expand_once
 from sluice.sources.payloads import is_json_object
 
 NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -32,10 +33,13 @@ def _nothing(kind: str) -> Column:
 
 
 def _node(path: Column, value: Column) -> Column:
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    name = (F.when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(kind)).when(kind == "VOID", "null")
-            .otherwise("number"))
-    return F.struct(path.alias("path"), name.alias("type"), value.alias("value"))
+    def named(kind: Column) -> Column:
+        name = (F.when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(kind)).when(kind == "VOID", "null")
+                .otherwise("number"))
+        return F.struct(path.alias("path"), name.alias("type"), value.alias("value"))
+
+    # Finding the type reads all that the value holds, so it is done once.
+    return F.transform(F.array(F.substring_index(F.schema_of_variant(value), "<", 1)), named)[0]
 
 
 def _children(node: Column) -> Column:
@@ -58,11 +62,12 @@ def _found(node: Column) -> Column:
 def values_by_path(document: Column, text: Column) -> Column:
     """Every value below the root of ``document``, a variant parsed from ``text``, as an array.
 
-    Goes down one level at a time. No document is deeper than it has opening
-    brackets, and the steps after its last level have nothing to do.
+    Goes down one level at a time. No document has more levels of objects and
+    arrays than opening brackets, and the steps after its last level have nothing
+    to do.
     """
-    steps = F.sequence(F.lit(1), F.greatest(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(1)))
-    start = F.struct(_nothing(FOUND).alias("found"), _children(_node(F.lit(""), document)).alias("level"))
+    steps = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
+    start = F.struct(_nothing(FOUND).alias("found"), F.array(_node(F.lit(""), document)).alias("level"))
 
     def down(state: Column, _: Column) -> Column:
         level = state["level"]
@@ -70,7 +75,7 @@ def values_by_path(document: Column, text: Column) -> Column:
                           F.flatten(F.transform(level, _children)).alias("level"))
         return F.when(F.size(level) == 0, state).otherwise(deeper)
 
-    return F.aggregate(steps, start, down, lambda state: state["found"])
+    return F.aggregate(steps, start, down, lambda state: F.slice(state["found"], 2, F.size(state["found"])))
 
 
 def json_shape(docs: DataFrame, text: str, by: str) -> DataFrame:
@@ -82,8 +87,9 @@ def json_shape(docs: DataFrame, text: str, by: str) -> DataFrame:
     values at a path as numbers, which is what a type guesser would do, changes
     how some of them are written.
     """
-    document = F.when(is_json_object(text), F.try_parse_json(F.col(text)))
-    values = docs.select(by, F.inline(F.when(document.isNotNull(), values_by_path(document, F.col(text)))))
+    document = F.when(is_json_object(text), F.try_parse_json(F.col(text))).alias("document")
+    parsed = expand_once(docs, F.struct(document, F.col(text).alias("json")), [by]).where("document IS NOT NULL")
+    values = parsed.select(by, F.inline(values_by_path(F.col("document"), F.col("json"))))
     numeric = F.bool_and(F.col("type").isin("number", "null") | F.coalesce("number", F.lit(False)))
     return values.groupBy(by, "path").agg(
         F.count(F.lit(1)).alias("occurrences"), F.array_join(F.array_sort(F.collect_set("type")), ",").alias("types"),
