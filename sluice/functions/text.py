@@ -31,7 +31,7 @@ def strip_spaces(col: Column | str) -> Column:
 def strip_spaces_tabs(col: Column | str) -> Column:
     """Remove leading and trailing spaces and tabs."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(c, F.lit(" \t"))
 
 
 def is_blank(col: Column | str) -> Column:

@@ -1,12 +1,16 @@
-"""Contact-list jobs: reading the list with the caller's names, and pairing
-contacts with transactions by position."""
+"""Contact-list jobs: reading the list with the caller's names, pairing contacts
+with transactions by position, and finding the lines of one person."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from sluice.functions.text import strip_spaces_tabs
+from sluice.operators.components import connected_components
 from sluice.operators.ordering import first_rows_indexed, join_by_position
 from sluice.plans.txns import TXN_COLUMNS, txns
 from sluice.session import work_dir
@@ -65,6 +69,33 @@ def paired_export(spark: SparkSession, tables: str, n: int = 500, path: str | No
     return read_files(spark, path, "json", PAIRED_SCHEMA)
 
 
+# Two lines are the same person when all columns of one of these agree.
+SAME_PERSON = (("email",), ("first_name", "last_name", "phone1"))
+
+
+def link_persons(spark: SparkSession, tables: str) -> DataFrame:
+    """Every contact line with ``person_id``, the lowest line of the same person.
+
+    Outer spaces and letter case don't count, and a missing value matches
+    nothing. Lines that agree are linked to the lowest of them, not to each other,
+    so that a value shared by many lines gives one link a line; links then carry
+    over from line to line.
+    """
+    lines = contacts(spark, tables)
+
+    def key(columns: tuple[str, ...]) -> Column:
+        values = [F.nullif(F.lower(strip_spaces_tabs(c)), F.lit("")) for c in columns]
+        complete = reduce(Column.__and__, [v.isNotNull() for v in values])
+        return F.when(complete, F.array(F.lit(columns[0]), *values))
+
+    keys = (lines.select("line_no", F.explode(F.array(*map(key, SAME_PERSON))).alias("key"))
+            .filter(F.col("key").isNotNull()))
+    lowest = keys.groupBy("key").agg(F.min("line_no").alias("lowest"))
+    persons = connected_components(keys.join(lowest, "key").select("line_no", "lowest"))
+    return (lines.select("line_no").join(persons.withColumnRenamed("node", "line_no"), "line_no", "left")
+            .select("line_no", F.coalesce("component", "line_no").alias("person_id")))
+
+
 # ---------------------------------------------------------------------------
 # Expected rows of each job as SQL (DuckDB dialect); the tests compare the jobs with them.
 
@@ -80,3 +111,16 @@ SELECT c.ID, c.first_name, c.last_name, c.company_name, c.address, c.city, c.sta
 FROM c JOIN t ON c.ID = t.ID
 """
 FIRST_PAIRS_SQL = "SELECT * FROM (" + PAIRS_SQL + ") WHERE ID < 500"
+PERSONS_SQL = """
+WITH RECURSIVE tidy AS (
+  SELECT line_no, nullif(lower(trim(email, chr(9) || ' ')), '') AS email, nullif(lower(trim(phone1, chr(9) || ' ')), '') AS phone,
+         nullif(lower(trim(first_name, chr(9) || ' ')), '') AS first, nullif(lower(trim(last_name, chr(9) || ' ')), '') AS last
+  FROM contacts),
+links AS (
+  SELECT a.line_no AS a, b.line_no AS b FROM tidy a JOIN tidy b ON a.email = b.email
+  UNION SELECT a.line_no, b.line_no FROM tidy a JOIN tidy b ON a.first = b.first AND a.last = b.last AND a.phone = b.phone),
+reached AS (
+  SELECT line_no, line_no AS other FROM contacts
+  UNION SELECT r.line_no, l.b FROM reached r JOIN links l ON r.other = l.a)
+SELECT line_no, MIN(other) AS person_id FROM reached GROUP BY line_no
+"""

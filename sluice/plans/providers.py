@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions.dates import ISO, strict_date
 from sluice.functions.text import strip_spaces_tabs
 from sluice.operators.nested import explode_packed, split_to_columns
+from sluice.operators.ordering import with_row_index
 from sluice.sources.delimited import parse_split
 from sluice.sources.tables import read_table
 from sluice.sources.text import drop_header_lines, feed_header
@@ -88,6 +89,26 @@ def provider_taxonomy_counts(spark: SparkSession, tables: str) -> DataFrame:
     return once.distinct().groupBy("taxonomy_code", "status").agg(F.count(F.lit(1)).alias("providers"))
 
 
+def provider_change_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Each field that differs between a version of a provider and the one before it.
+
+    Versions follow each other by start date (those without a real one first),
+    then by line. Bookkeeping fields (``ETL_``) are not compared. All rows are
+    numbered in that order and each meets its predecessor by number, so a
+    provider with very many versions is spread over tasks like any other rows.
+    """
+    rows = provider_rows(spark, tables).filter(F.col("PROV_ID").isNotNull())
+    fields = [c for c in rows.columns if c not in ("PROV_ID", "line_id") and not c.startswith("ETL_")]
+    versions = with_row_index(
+        rows.select("PROV_ID", strict_date("ETL_RCD_START_DT", **ISO).alias("started"), "line_id",
+                    F.array(*fields).alias("new_value")), ["PROV_ID", "started", "line_id"], "version")
+    before = versions.select("PROV_ID", (F.col("version") + 1).alias("version"), F.col("new_value").alias("old_value"))
+    pairs = (versions.join(before, ["PROV_ID", "version"])
+             .withColumn("field", F.array(*map(F.lit, fields))))
+    changed = F.filter(F.arrays_zip("field", "old_value", "new_value"), lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+    return pairs.select("PROV_ID", "line_id", F.inline(changed))
+
+
 # ---------------------------------------------------------------------------
 # Expected rows of each job as SQL (DuckDB dialect); the tests compare the jobs with them.
 
@@ -153,3 +174,18 @@ items AS (
 SELECT parts[1] AS taxonomy_code, parts[2] AS status, COUNT(DISTINCT PROV_ID) AS providers
 FROM items WHERE parts[1] IS NOT NULL GROUP BY 1, 2
 """
+
+COMPARED_FIELDS = [n for n in PROVIDER_FIELDS if n != "PROV_ID" and not n.startswith("ETL_")]
+CHANGE_LOG_SQL = PROVIDER_ROWS_CTE + """
+, fields AS (
+  SELECT PROV_ID, line_id, unnest([""" + ", ".join(f"'{n}'" for n in COMPARED_FIELDS) + """]) AS field,
+         unnest([""" + ", ".join(COMPARED_FIELDS) + """]) AS new_value,
+         CASE WHEN regexp_full_match(ETL_RCD_START_DT, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_cast(ETL_RCD_START_DT AS DATE) END AS started
+  FROM parsed WHERE PROV_ID IS NOT NULL),
+versions AS (
+  SELECT *, lag(new_value) OVER w AS old_value, row_number() OVER w AS version FROM fields
+  WINDOW w AS (PARTITION BY PROV_ID, field ORDER BY started NULLS FIRST, line_id))
+SELECT PROV_ID, line_id, field, old_value, new_value FROM versions
+WHERE version > 1 AND old_value IS DISTINCT FROM new_value
+"""

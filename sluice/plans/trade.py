@@ -258,6 +258,32 @@ def year_to_date_totals(spark: SparkSession, tables: str) -> DataFrame:
                        total(F.sum("exact").over(so_far), F.sum("rest").over(so_far)).alias("year_to_date"))
 
 
+def match_day_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's dollar total beside that of the day the feed matches it to, per Direction.
+
+    Rows fold to one for each Direction, day and matched day first; all later
+    steps work on these.
+    """
+    exact, rest = exact_and_rest("Value", signed=True)
+    rows = computed_once(trade_rows(spark, tables), ["Direction", "Date", "Current_Match", "Measure", "Value"])
+    matched = (dollar_rows(rows)
+               .groupBy("Direction", strict_date("Date").alias("day"), strict_date("Current_Match").alias("match_day"))
+               .agg(F.sum(exact).alias("exact"), F.sum(rest).alias("rest")).filter(F.col("day").isNotNull()))
+    days = matched.groupBy("Direction", "day").agg(F.sum("exact").alias("exact"), F.sum("rest").alias("rest"))
+    pairs = matched.filter(F.col("match_day").isNotNull()).select("Direction", "day", "match_day").alias("p")
+
+    def same_day(side: str, day: str) -> Column:
+        return F.col("p.Direction").eqNullSafe(F.col(f"{side}.Direction")) & (F.col(f"p.{day}") == F.col(f"{side}.day"))
+
+    def whole(side: str) -> Column:
+        return F.coalesce(F.col(f"{side}.exact"), F.lit(0))
+
+    return (pairs.join(days.alias("d"), same_day("d", "day")).join(days.alias("m"), same_day("m", "match_day"), "left")
+            .select("p.Direction", "p.day", "p.match_day", total(F.col("d.exact"), F.col("d.rest")).alias("day_total"),
+                    total(F.col("m.exact"), F.col("m.rest")).alias("match_total"),
+                    total(whole("d") - whole("m"), F.col("d.rest") - F.col("m.rest")).alias("change")))
+
+
 # ---------------------------------------------------------------------------
 # Dates
 
@@ -425,6 +451,19 @@ SELECT Direction, Country, Commodity, Transport_Mode, Measure, day, CAST(CAST(to
 FROM days WHERE day IS NOT NULL
 """
 
+MATCH_DAY_COMPARISON_SQL = TRADE_ROWS_CTE + f"""
+, dollars AS (
+  SELECT Direction, {REAL_DATE_SQL} AS day, {REAL_DATE_SQL.replace("Date,", "Current_Match,")} AS match_day,
+         CASE WHEN regexp_full_match(Value, '[+-]?[0-9]+(\\.[0-9]*)?') THEN CAST(Value AS DECIMAL(38,6)) END AS amount
+  FROM trade_rows WHERE Measure = '$'),
+days AS (SELECT Direction, day, SUM(amount) AS total FROM dollars WHERE day IS NOT NULL GROUP BY 1, 2),
+pairs AS (SELECT DISTINCT Direction, day, match_day FROM dollars WHERE day IS NOT NULL AND match_day IS NOT NULL)
+SELECT p.Direction, p.day, p.match_day, CAST(CAST(d.total AS VARCHAR) AS DOUBLE) AS day_total,
+       CAST(CAST(m.total AS VARCHAR) AS DOUBLE) AS match_total, CAST(CAST(d.total - m.total AS VARCHAR) AS DOUBLE) AS change
+FROM pairs p JOIN days d ON p.Direction IS NOT DISTINCT FROM d.Direction AND p.day = d.day
+LEFT JOIN days m ON p.Direction IS NOT DISTINCT FROM m.Direction AND p.match_day = m.day
+"""
+
 UNROUTED_LINES_SQL = TRADE_ROWS_CTE + r"""
 , fields AS (
   SELECT t.line, t.line_id IN (SELECT line_id FROM routed) AS taken,

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.operators.components import connected_components
 from sluice.operators.filters import any_field_equals, route, tag_routes
 from sluice.operators.nested import (explode_cross, explode_packed, flatten_struct,
                                      split_to_columns, unpivot_struct)
@@ -94,3 +95,10 @@ def test_sql_over_views_binds_and_cleans_up(spark):
     out = sql_over_views(spark, "SELECT a.k, v, w FROM {a} a JOIN {b} b ON a.k = b.k", a=a, b=b)
     assert [tuple(r) for r in out.collect()] == [(2, "y", "z")]
     assert not [t for t in spark.catalog.listTables() if t.isTemporary and t.name.startswith(("a_", "b_"))]
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (5, None), (3, 2), (2, 3)]
+    got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
+    assert got == {k: 10 for k in range(10, 41)} | {k: 100 for k in range(100, 160)} | {2: 2, 3: 2}
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
