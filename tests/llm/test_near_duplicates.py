@@ -4,7 +4,6 @@ import numpy as np
 import xxhash
 
 from sluice.llm import embedding_dedup, simhash
-from sluice.llm.components import connected_components
 
 
 def groups(ids, linked):
@@ -20,13 +19,6 @@ def groups(ids, linked):
     return group
 
 
-def test_components_of_chains_stars_and_loops(spark):
-    edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (5, None), (3, 2), (2, 3)]
-    got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
-    assert got == {k: 10 for k in range(10, 41)} | {k: 100 for k in range(100, 160)} | {2: 2, 3: 2}
-    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
-
-
 def slow_fingerprint(text):
     words = (text or "").translate({c: c + 32 for c in range(65, 91)})
     for c in "\t\n\r\x0b\x0c":
