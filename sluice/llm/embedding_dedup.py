@@ -1,12 +1,16 @@
 """Near-duplicate embeddings by cosine, through binary codes.
 
-Every vector is normalised, turned by one random rotation, and stored as the
-signs of its components (one bit each) with a correction factor: its cosine with
-its own code. For two vectors ``o`` and ``q``, the cosine of ``q`` with the code
-of ``o``, divided by the factor of ``o``, estimates their cosine without bias.
-The angle between a vector and its code also bounds how far off the estimate can
-be, so that pairs that can't reach the threshold are ruled out for certain. The
-rest are computed anew in double precision: no link is missed, and none is false.
+Every vector is normalised, turned by random rotations, and stored as the signs
+of its components (256 bits) with a correction factor: its cosine with the
+direction its code stands for. Pairs are found in two rounds.
+
+1. Only codes travel. The share of bits in which two codes differ estimates the
+   angle of their vectors without bias. Pairs are left out when so many bits
+   differ that a linked pair would do so with a chance below ``MISS``.
+2. Vectors travel to where they have a possible partner. There the cosine of one
+   vector with the other's code, and the correction factor, bound the cosine of
+   the pair for certain; what may reach the threshold is computed anew in double
+   precision, so no link is false.
 
 Equal vectors are compared as one. The others lie in tiles, and each two tiles
 meet in one task, so the work grows with the square of the number of different
@@ -22,28 +26,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.components import connected_components
 from sluice.llm.simhash import join_groups
+from sluice.operators.components import connected_components
 from sluice.session import ensure_checkpoint_dir
 from sluice.sources.tables import read_table
 
 COSINE = 0.95
+BITS = 256
+MISS = 1e-12  # chance that the codes hide a link exactly at the threshold
 TILE = 8192
 ROWS = 512  # vectors of one tile compared with the whole other one at a time
 SEED = 7
 SLACK = 1e-5  # for the single precision of the estimates
 
 
-def rotation(size: int) -> np.ndarray:
-    """The random rotation of all vectors with ``size`` components."""
-    q, r = np.linalg.qr(np.random.default_rng(SEED).normal(size=(size, size)))
-    return (q * np.sign(np.diag(r))).astype(np.float32)
+def directions(size: int) -> np.ndarray:
+    """``BITS`` random directions as columns, at right angles within each ``size`` of them."""
+    rng = np.random.default_rng(SEED)
+    turns = [np.linalg.qr(rng.normal(size=(size, size))) for _ in range(-(-BITS // size))]
+    return np.hstack([q * np.sign(np.diag(r)) for q, r in turns])[:, :BITS].astype(np.float32)
+
+
+def signs(codes: np.ndarray) -> np.ndarray:
+    """Packed codes as rows of 1 and -1."""
+    return np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
+
+
+def pointers(codes: np.ndarray, size: int) -> np.ndarray:
+    """The unit vectors that codes stand for."""
+    sums = signs(codes) @ directions(size).T
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.float32(1e-30))
 
 
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The packed signs of rotated unit vectors, and each one's cosine with its code."""
-    turned = vectors.astype(np.float32) @ rotation(vectors.shape[1])
-    return np.packbits(turned > 0, axis=1), np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
+    """The codes of unit vectors, and each one's cosine with what its code stands for."""
+    single = vectors.astype(np.float32)
+    codes = np.packbits(single @ directions(vectors.shape[1]) > 0, axis=1)
+    return codes, (single * pointers(codes, vectors.shape[1])).sum(axis=1)
+
+
+def most_differing_bits(cosine: float) -> int:
+    """How many bits may differ between vectors with this cosine, but for a chance of ``MISS`` (Chernoff's bound)."""
+    share = np.clip(np.arccos(np.clip(cosine, -1, 1)) / np.pi, 1e-9, 1 - 1e-9)
+    seen = np.arange(1, BITS) / BITS
+    rarity = BITS * (seen * np.log(seen / share) + (1 - seen) * np.log((1 - seen) / (1 - share)))
+    rare = np.flatnonzero((seen > share) & (rarity >= -np.log(MISS)))
+    return int(rare[0]) + 1 if len(rare) else BITS
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -75,13 +103,12 @@ def _meet(a: dict, b: dict, cosine: float, same: bool) -> tuple[np.ndarray, np.n
     ids = np.union1d(a["id"], b["id"])
     at_a, at_b = np.searchsorted(ids, a["id"]), np.searchsorted(ids, b["id"])
     group, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-    size = a["vector"].shape[1]
-    signs = np.unpackbits(a["code"], axis=1, count=size).astype(np.float32) * 2 - 1
-    turned = (b["vector"].astype(np.float32) @ rotation(size)).T / np.float32(np.sqrt(size))
+    guides = pointers(a["code"], a["vector"].shape[1])
+    others = b["vector"].astype(np.float32).T
     widest = np.arccos(np.minimum(a["factor"], 1)) + np.arccos(cosine)
     least = (np.cos(np.minimum(widest, np.pi)) - SLACK).astype(np.float32)
-    for k in range(0, len(signs), ROWS):
-        possible = signs[k : k + ROWS] @ turned >= least[k : k + ROWS, None]
+    for k in range(0, len(guides), ROWS):
+        possible = guides[k : k + ROWS] @ others >= least[k : k + ROWS, None]
         rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
         exact = a["vector"][k + rows] @ b["vector"][columns].T
         x, y = np.nonzero((exact >= cosine) & possible[np.ix_(rows, columns)])
@@ -96,12 +123,27 @@ def _meet(a: dict, b: dict, cosine: float, same: bool) -> tuple[np.ndarray, np.n
     return ids[linked], links[linked], ids[group[linked]]
 
 
-def _tile(members: pa.StructScalar) -> dict:
-    rows = members.values
-    vectors = rows.field("vector").flatten().to_numpy().reshape(len(rows), -1)
-    codes = np.frombuffer(b"".join(rows.field("code").to_pylist()), dtype=np.uint8).reshape(len(rows), -1)
-    return {"id": rows.field("id").to_numpy(), "n": rows.field("n").to_numpy(), "vector": unit(vectors),
-            "code": codes, "factor": rows.field("factor").to_numpy()}
+def _codes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(len(column), -1)
+
+
+def _with_partners(a: np.ndarray, b: np.ndarray, most: int, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in either tile whose code differs from one in the other tile in at most ``most`` bits."""
+    rows, columns = np.zeros(len(a), dtype=bool), np.zeros(len(b), dtype=bool)
+    others = signs(b).T
+    for k in range(0, len(a), ROWS):
+        near = signs(a[k : k + ROWS]) @ others >= BITS - 2 * most
+        if same:
+            near[np.arange(len(near)), k + np.arange(len(near))] = False
+        rows[k : k + ROWS] = near.any(axis=1)
+        columns |= near.any(axis=0)
+    return np.flatnonzero(rows), np.flatnonzero(columns)
+
+
+def _tile(rows: pa.Table) -> dict:
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return {"id": rows["id"].to_numpy(), "n": rows["n"].to_numpy(), "vector": unit(vectors),
+            "code": _codes(rows["code"]), "factor": rows["factor"].to_numpy()}
 
 
 def links(vectors: DataFrame, cosine: float = COSINE, tile: int = TILE) -> DataFrame:
@@ -112,19 +154,31 @@ def links(vectors: DataFrame, cosine: float = COSINE, tile: int = TILE) -> DataF
     """
     counts = {r["size"]: -(-r["count"] // tile) for r in vectors.groupBy("size").count().collect()}
     parts = F.create_map(*(F.lit(x) for pair in (counts or {0: 1}).items() for x in pair))[F.col("size")]
-    member = F.struct("id", "n", "vector", "code", "factor")
-    tiles = (_coded(vectors).withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-             .groupBy("size", "parts", "part").agg(F.collect_list(member).alias("members")))
+    coded = (_coded(vectors).withColumn("parts", parts)
+             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))))
+    tiles = coded.groupBy("size", "parts", "part").agg(F.collect_list(F.struct("id", "code")).alias("members"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     pairs = (tiles.select("size", "part", "members", others.alias("other"))
              .select("size", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "members"))
+    most = most_differing_bits(cosine)
+
+    def choose(pair: pa.Table) -> pa.Table:
+        sides = [m.values for m in pair["members"]]
+        found = _with_partners(_codes(sides[0].field("code")), _codes(sides[-1].field("code")), most, len(sides) == 1)
+        ids = np.unique(np.concatenate([side.field("id").to_numpy()[at] for side, at in zip((sides[0], sides[-1]), found)]))
+        place = {name: pa.array(np.full(len(ids), pair[name][0].as_py())) for name in ("size", "low", "high")}
+        return pa.table(place | {"id": ids}).cast(pa.schema({"size": pa.int32(), "low": pa.int64(), "high": pa.int64(),
+                                                             "id": pa.int64()}))
 
     def compare(pair: pa.Table) -> pa.Table:
-        sides = [_tile(m) for m in pair["members"]]
-        found = _meet(sides[0], sides[-1], cosine, len(sides) == 1)
+        part, low, high = (pair[c].to_numpy() for c in ("part", "low", "high"))
+        found = _meet(_tile(pair.filter(pa.array(part == low))), _tile(pair.filter(pa.array(part == high))),
+                      cosine, low[0] == high[0])
         return pa.table(dict(zip(("id", "n_links", "other"), found)))
 
-    return pairs.groupBy("size", "low", "high").applyInArrow(compare, "id long, n_links long, other long")
+    possible = pairs.groupBy("size", "low", "high").applyInArrow(choose, "size int, low long, high long, id long")
+    return (possible.join(coded.drop("parts"), ["size", "id"]).groupBy("size", "low", "high")
+            .applyInArrow(compare, "id long, n_links long, other long"))
 
 
 def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding",

@@ -4,6 +4,7 @@ import numpy as np
 import xxhash
 
 from sluice.llm import embedding_dedup, simhash
+from sluice.operators.components import connected_components
 
 
 def groups(ids, linked):
@@ -85,3 +86,19 @@ def test_embedding_tiles_add_up(spark):
     degrees = (exact @ exact.T >= 0.95).sum(axis=1) - 1
     got = embedding_dedup.links(frame, tile=7).groupBy("id").sum("n_links").collect()
     assert dict(got) == {k: int(n) for k, n in enumerate(degrees) if n}
+
+
+def test_codes_keep_pairs_at_the_threshold():
+    """Pairs with a cosine of exactly 0.95 in few and many dimensions, and pairs at random."""
+    rng = np.random.default_rng(8)
+    most = embedding_dedup.most_differing_bits(0.95)
+    for size in (2, 3, 64, 100, 700):
+        a = embedding_dedup.unit(rng.normal(size=(4000, size)))
+        aside = rng.normal(size=a.shape)
+        aside = embedding_dedup.unit(aside - (aside * a).sum(axis=1, keepdims=True) * a)
+        near = 0.95 * a + np.sqrt(1 - 0.95**2) * aside
+        (codes, factors), (others, _) = embedding_dedup.encode(a), embedding_dedup.encode(near)
+        assert np.bitwise_count(codes ^ others).sum(axis=1).max() <= most
+        assert (factors > 0).all() and (factors <= 1 + 1e-5).all()
+        if size >= 64:
+            assert np.bitwise_count(codes ^ np.roll(codes, 1, axis=0)).sum(axis=1).min() > most
