@@ -9,7 +9,8 @@ How many texts hold a triple is counted first. One that many texts hold calls
 for an alignment only if another triple of the item stands at about the same
 offset. A copy with a fifth of its words changed still has two such triples if
 the item has ``PAIRED_WORDS`` words or more; for shorter ones a single triple
-always does. Items of under ``SHARED_WORDS`` words are too short to align; a text
+always does. One change can leave a five-word item without a triple, so any two
+of its word pairs near each other are a seed too. Items of under ``SHARED_WORDS`` words are too short to align; a text
 leaks them if it holds all their words in a row. In scripts without blanks
 between words each character is a word. Texts are never moved: every task
 holds the items and reads its own texts. Test sets larger than ``BLOCK_WORDS``
@@ -87,6 +88,7 @@ class Items:
     item: np.ndarray
     place: np.ndarray
     alone: np.ndarray  # whether the triple is a seed without another one near it
+    pairs: tuple[np.ndarray, np.ndarray, np.ndarray]  # word pairs of the shortest items to align: sorted keys, item, place
     short: list[tuple[int, np.ndarray, np.ndarray]]  # of each small length: the items' first words as sorted keys; items
 
     @classmethod
@@ -99,13 +101,18 @@ class Items:
         sizes = np.array([len(k) for k in found], dtype=np.int64)
         keys = np.concatenate([np.empty(0, np.int64), *found])
         order = np.argsort(keys, kind="stable")
+        least = np.array([i for i, w in enumerate(words) if len(w) == SHARED_WORDS], dtype=np.int64)
+        twos = np.concatenate([np.empty(0, np.int64), *(runs(words[i], 2) for i in least)])
+        by_key = np.argsort(twos, kind="stable")
+        pairs = (twos[by_key], np.repeat(least, SHARED_WORDS - 1)[by_key],
+                 np.tile(np.arange(SHARED_WORDS - 1), len(least))[by_key])
         short = []
         for length in range(1, SHARED_WORDS):
             if own := [i for i, w in enumerate(words) if len(w) == length]:
                 first = np.array([runs(words[i][:3], min(length, 3))[0] for i in own])
                 short.append((length, np.sort(first), np.array(own)[np.argsort(first, kind="stable")]))
         return cls(ids, words, numbers, keys[order], np.repeat(np.arange(len(words)), sizes)[order],
-                   between(np.zeros(len(sizes), np.int64), sizes)[order], np.ones(len(keys), dtype=bool), short)
+                   between(np.zeros(len(sizes), np.int64), sizes)[order], np.ones(len(keys), dtype=bool), pairs, short)
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts' word numbers in a row, a 0 after each text; where each text begins; all triples."""
@@ -127,10 +134,12 @@ class Items:
         numbers, begins, keys = self.read(texts)
         places = np.flatnonzero(keys >= 0)
         entry, at = holders(self.keys, keys[places], places)
-        lengths = np.array([len(w) for w in self.words], dtype=np.int64)[self.item[entry]]
-        spots = pd.DataFrame({"row": np.searchsorted(begins, at, "right") - 1, "item": self.item[entry],
-                              "start": at - self.place[entry], "length": lengths})
-        spots = spots[self._called_for(spots, self.alone[entry])]
+        pair_at, pair_item, pair_place = self._pairs(numbers)
+        at, item = np.append(at, pair_at), np.append(self.item[entry], pair_item)
+        lengths = np.array([len(w) for w in self.words], dtype=np.int64)[item]
+        spots = pd.DataFrame({"row": np.searchsorted(begins, at, "right") - 1, "item": item,
+                              "start": at - np.append(self.place[entry], pair_place), "length": lengths})
+        spots = spots[self._called_for(spots, np.append(self.alone[entry], np.zeros(len(pair_at), dtype=bool)))]
         spots["near"] = spots["start"] // spots["length"]
         spots = spots.groupby(["row", "item", "near", "length"], as_index=False)["start"].agg(["min", "max"])
         spare = spots["length"] // 3 + 1
@@ -146,6 +155,16 @@ class Items:
         best = spots.groupby(["row", "item"], as_index=False)["similarity"].max()
         return pd.concat([best[best["similarity"] >= SIMILARITY], *self._whole(numbers, begins)])
 
+    def _pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where word pairs of the items too short for sure triples stand: place in the texts, item, place in it."""
+        keys, items, place = self.pairs
+        if not len(keys):
+            return keys, items, place
+        found = runs(numbers, 2)
+        places = np.flatnonzero(found >= 0)
+        entry, at = holders(keys, found[places], places)
+        return at, items[entry], place[entry]
+
     def _whole(self, numbers: np.ndarray, begins: np.ndarray) -> Iterator[pd.DataFrame]:
         """The short items whose words stand in a row in a text, by length."""
         last = np.array([w[-1] if len(w) else 0 for w in self.words])

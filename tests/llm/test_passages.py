@@ -113,6 +113,17 @@ def test_short_unspaced_and_same_id_items_are_found(spark):
     assert sorted(r.doc_id for r in decontaminate.without_leaks(docs, items).collect()) == [2, 4, 7]
 
 
+def test_five_word_items_survive_one_change(spark):
+    item = "rivers carve very deep canyons"
+    texts = [f"Some {item}", "rivers carve quite deep canyons, they say", "where rivers carve deep canyons", "Rivers carve",
+             "deep canyons", "rivers carve two very wide deep canyons", "rivers slowly carve very deep canyons",
+             "canyons deep very carve rivers", "rivers carve very", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "very very very very very")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in decontaminate.find_leaks(docs, items).collect()}
+    assert got == {(0, 1): 1, (1, 1): 0.8, (2, 1): 0.8, (5, 1): 1, (6, 1): 1}
+
+
 def test_blocks_of_items_find_the_same(spark, small_tables, monkeypatch):
     whole = decontaminate.leaked_documents(spark, small_tables).collect()
     monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 300)
