@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -246,9 +247,13 @@ def year_reload(spark: SparkSession, tables: str, again: str = "2019", table: st
     date = F.col("txndate")
     rows = txns(spark, tables).withColumn("year", F.when(F.length(date) >= 7, text_part(date, 7, 4)))
     catalog.create_partitioned(spark, table, rows.schema, "year", f"{work_dir(spark, 'txns_year_reload')}/{table}")
-    years = [r["year"] for r in rows.select("year").distinct().collect()]  # four characters each, a few values
-    for year in [*years, again]:
-        load_year(rows, year, table)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)  # each load reads one year of them
+    try:
+        years = [r["year"] for r in rows.select("year").distinct().collect()]  # four characters each, a few values
+        for year in [*years, again]:
+            load_year(rows, year, table)
+    finally:
+        rows.unpersist()
     return spark.table(table)
 
 

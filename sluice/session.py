@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,7 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their staging folders, stream checkpoints and lineage cuts
     there, so that every executor sees them and they survive executor loss.
-    Without that setting it is the warehouse folder, which a cluster shares too.
+    Without that setting it is the warehouse folder, unless that lies on one
+    machine's disk while the executors run on others.
     """
     base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not base:
@@ -51,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
+        if base.startswith(("file:", "/")) and not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the whole cluster shares")
     return base.rstrip("/")
 
 
@@ -59,6 +65,19 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/sluice/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """The session with these settings; what they were before comes back when the block ends."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    try:
+        for k, v in values.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from sluice.plans.payloads import ZIP_SCHEMA, parse_bodies, users
-from sluice.session import work_dir
+from sluice.session import settings, work_dir
 from sluice.sources.files import write_files
 from sluice.sources.tables import table_path
 from sluice.streaming.sources import read_parquet_stream
@@ -42,11 +42,11 @@ def _write_batch(zips_out: str, quarantine: str):
 
 def start_zip_stream(spark: SparkSession, source: str, zips_out: str, quarantine: str, checkpoint: str,
                      max_files_per_trigger: int | None = None):
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     landed = read_parquet_stream(spark, source, LANDED_SCHEMA, max_files_per_trigger)
     parsed = parse_bodies(landed.dropDuplicates(["payload_id"]))
-    return (parsed.writeStream.foreachBatch(_write_batch(zips_out, quarantine))
-                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):  # a stream keeps what it starts with
+        return (parsed.writeStream.foreachBatch(_write_batch(zips_out, quarantine))
+                      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_zips(spark: SparkSession, zips_out: str) -> DataFrame:
