@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,21 @@ def test_runs_of_one_character_stay_small():
     assert sum(map(len, sent)) < 1_100_000
 
 
+def test_memory_when_very_many_documents_share_a_passage():
+    """Sorting what stands around a shared passage takes little more memory than the text."""
+    rng = np.random.default_rng(5)
+    pieces = rng.integers(97, 123, (60_000, 100), dtype=np.uint8)
+    pieces[:, :49] = pieces[0, :49]
+    starts = np.arange(0, pieces.size, 100)
+    text = np.frombuffer(pieces.tobytes(), dtype=np.uint8)
+    tracemalloc.start()
+    found = suffix_dedup.earlier(text, starts, starts + 100, np.arange(len(starts)), 50)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.count_nonzero(found % 100 == 0) == len(pieces) - len({bytes(p[:50]) for p in pieces})
+    assert most < 20 * len(text)
+
+
 def test_real_texts_match_comparing_all_strings(spark, odd_tables):
     docs = spark.read.parquet(f"{odd_tables}/documents.parquet").select("doc_id", "text").where("doc_id % 2 = 0")
     got = suffix_dedup.cut_repeats(docs, shard_bytes=200_000).collect()
