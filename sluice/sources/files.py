@@ -26,8 +26,8 @@ FORMATS = ("csv", "parquet", "json", "avro", "xml")
 # like the marker, with any number of backslashes, is written with one more.
 CSV_NULL = "\\N"
 LIKE_NULL = r"^\\+N\z"
-# Values may hold line breaks, so a CSV file is read by one task; this bounds its size.
-CSV_FILE_ROWS = 1_000_000
+# Values may hold line breaks, so a CSV or XML file is read by one task; this bounds its size.
+FILE_ROWS = {"csv": 1_000_000, "xml": 200_000}
 
 # Without a fixed line separator, the first line break inside a value is taken for it.
 CSV_WRITE_OPTIONS = {
@@ -133,11 +133,11 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
         df = _each_text(df, _mark)
         opts.update(CSV_WRITE_OPTIONS)
         opts["header"] = "true" if header else "false"
-        if num_files is None:
-            opts["maxRecordsPerFile"] = str(CSV_FILE_ROWS)
     elif fmt == "xml":
         df = _each_text(df, encode_xml_text)
         opts.update({"rootTag": root_tag, "rowTag": row_tag})
+    if fmt in FILE_ROWS and num_files is None:
+        opts["maxRecordsPerFile"] = str(FILE_ROWS[fmt])
     if not markers:
         opts.update(no_marker_options(path))
     opts.update(options or {})

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import trade, trade_files
-from sluice.sources.files import FORMATS, list_files, read_files, write_files
+from sluice.sources.files import FILE_ROWS, FORMATS, list_files, read_files, write_files
 
 SCHEMA = "k string, v string"
 # Strings that lossy defaults would change: leading zeros, empty, NULL, outer
@@ -124,3 +124,11 @@ def test_empty_and_missing_date_parts_stay_apart(spark, scratch):
     assert got == {"1": ("2019", "2018"), "2": ("", None), "3": (None, "")}
     day = trade_files.day_slice_from_partitions(spark, scratch, "", "", "1/")
     assert [(r.Value, r.year1, r.month1, r.day1) for r in day.collect()] == [("2", "", "", "1/")]
+
+
+def test_xml_files_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    """One task reads a whole XML file, so a large task's rows go to several."""
+    monkeypatch.setitem(FILE_ROWS, "xml", 10)
+    write_files(spark.range(35).coalesce(1), f"{scratch}/xml", "xml")
+    assert len(list_files(spark, f"{scratch}/xml")) == 4
+    assert read_files(spark, f"{scratch}/xml", "xml", "id long").count() == 35
