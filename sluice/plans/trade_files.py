@@ -27,7 +27,7 @@ from sluice.plans.trade import (COLUMNS_TABLE, DATE_PARTS, ROUTES, TRADE_FIELDS,
                                 with_date_parts)
 from sluice.session import work_dir
 from sluice.sources.delimited import parse_quoted
-from sluice.sources.files import read_files, write_files
+from sluice.sources.files import has_line_breaks, read_files, write_files
 from sluice.sources.tables import read_table
 from sluice.sources.text import feed_header, read_side_file_names, scan_text_lines
 
@@ -105,10 +105,18 @@ def write_legs(rows: DataFrame, legs, root: str, *, num_files: int | None = None
     return paths
 
 
-def read_legs(spark: SparkSession, legs, paths: dict[str, str]) -> dict[str, DataFrame]:
-    """Each leg read back with the declared eleven-string schema."""
+def read_legs(spark: SparkSession, legs, paths: dict[str, str], *, large_files: bool = False) -> dict[str, DataFrame]:
+    """Each leg read back with the declared eleven-string schema.
+
+    With ``large_files`` a CSV file is read by several tasks, unless a value in it
+    holds a line break.
+    """
+    def options(leg: Leg) -> dict[str, str] | None:
+        split = large_files and leg.fmt == "csv" and not has_line_breaks(spark, paths[leg.name])
+        return {"multiLine": "false"} if split else None
+
     return {leg.name: read_files(spark, paths[leg.name], leg.fmt, TRADE_SCHEMA,
-                                 header=leg.fmt == "csv")
+                                 header=leg.fmt == "csv", options=options(leg))
             for leg in legs}
 
 
@@ -232,13 +240,13 @@ def format_roundtrip(spark: SparkSession, tables: str, fmt: str = "csv",
 def legs_single_file(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Each routed leg delivered as one data file per folder, read back with its route.
 
-    Only the final write of each leg runs as one task; parsing and routing stay
-    parallel (the compaction is a shuffle, not a coalesce of the whole stage).
+    Only the final write of each leg runs as one task; parsing, routing and
+    reading back stay parallel.
     """
     config = ConsolidationConfig()
     root = root or work_dir(spark, "trade_legs_single_file")
     paths = write_legs(trade_rows(spark, tables), config.legs, root, num_files=1)
-    legs = read_legs(spark, config.legs, paths)
+    legs = read_legs(spark, config.legs, paths, large_files=True)
     return union_all(*[df.select(F.lit(name).alias("route"), *TRADE_FIELDS)
                        for name, df in legs.items()])
 

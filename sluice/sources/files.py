@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from sluice.functions.xml_text import decode_xml_text, encode_xml_text
+from sluice.session import work_dir
 from sluice.sources.shape import typed_columns
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -112,6 +113,13 @@ def no_marker_options(path: str) -> dict[str, str]:
     return opts
 
 
+def _in_one_task(df: DataFrame) -> DataFrame:
+    """``df`` in one partition, read from a Parquet copy that many tasks have written."""
+    packed = work_dir(df.sparkSession, "one_file")
+    df.write.option("compression", "zstd").parquet(packed)
+    return df.sparkSession.read.schema(df.schema).parquet(packed).coalesce(1)
+
+
 def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
                 header: bool = False, partition_by: Sequence[str] = (),
                 num_files: int | None = None, markers: bool = False,
@@ -119,9 +127,9 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
                 options: dict[str, str] | None = None) -> None:
     """Write ``df`` to ``path`` in ``fmt``.
 
-    ``num_files`` compacts the output to that many files per folder; it adds a
-    shuffle so the upstream work stays parallel, and is meant for small
-    deliveries only. With ``partition_by`` rows are rebalanced on the partition
+    ``num_files`` compacts the output to that many files per folder; the upstream
+    work stays parallel. Rows for a single file are first kept as Parquet, so that
+    the one task that writes it reads packed columns and not shuffled rows. With ``partition_by`` rows are rebalanced on the partition
     columns: a folder's rows normally meet in one task (one file per folder),
     while adaptive execution splits a folder that outgrows the advisory
     partition size over several tasks, so one hot folder cannot stall the
@@ -141,7 +149,9 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
     if not markers:
         opts.update(no_marker_options(path))
     opts.update(options or {})
-    if num_files is not None:
+    if num_files == 1:
+        df = _in_one_task(df)
+    elif num_files is not None:
         df = df.repartition(num_files)
     elif partition_by:
         df = df.hint("rebalance", *partition_by)
@@ -182,6 +192,17 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: StructType | st
     return _each_text(df, decode_xml_text) if fmt == "xml" and coded else df
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a value in the CSV files that ``write_files`` put below ``path`` holds a line break.
+
+    A quote is then still open where a line ends. Files without such values can
+    be read with ``multiLine`` off, by several tasks each.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    quotes = F.length(F.regexp_replace("value", '[^"]+', ""))
+    return not lines.filter(quotes % 2 == 1).isEmpty()
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of all files below ``path`` (relative), through the Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import trade, trade_files
+from sluice.session import settings
 from sluice.sources.files import FILE_ROWS, FORMATS, list_files, read_files, write_files
 
 SCHEMA = "k string, v string"
@@ -132,3 +133,17 @@ def test_xml_files_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
     write_files(spark.range(35).coalesce(1), f"{scratch}/xml", "xml")
     assert len(list_files(spark, f"{scratch}/xml")) == 4
     assert read_files(spark, f"{scratch}/xml", "xml", "id long").count() == 35
+
+
+def test_one_csv_file_is_read_by_several_tasks(spark, scratch):
+    """Unless a value holds a line break; the rows are the same either way."""
+    config = trade_files.ConsolidationConfig()
+    for name, country in (("plain", 'a "quoted", name\r'), ("broken", 'two "\n lines')):
+        values = {"Direction": F.lit("Exports"), "Measure": F.lit("Tonnes"), "Country": F.lit(country), "Value": F.col("id").cast("string")}
+        rows = spark.range(3000).select(*(values.get(c, F.lit(None).cast("string")).alias(c) for c in trade.TRADE_FIELDS))
+        paths = trade_files.write_legs(rows, config.legs, f"{scratch}/{name}", num_files=1)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "0"}):
+            leg = trade_files.read_legs(spark, config.legs, paths, large_files=True)["tonnes_exports"]
+            assert leg.exceptAll(rows).isEmpty()
+            assert leg.count() == 3000
+            assert (leg.select(F.spark_partition_id()).distinct().count() > 1) == (name == "plain")
