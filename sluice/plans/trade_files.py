@@ -127,7 +127,8 @@ def publish_partitioned(union: DataFrame, path: str, fmt: str = "json",
 
 
 def publish_xml(union: DataFrame, path: str, mode: str = "overwrite") -> None:
-    write_files(union, path, "xml", mode, root_tag=XML_ROOT_TAG, row_tag=XML_ROW_TAG)
+    """Write the union as gzipped XML: most of its text is tags, repeated in every row."""
+    write_files(union, path, "xml", mode, root_tag=XML_ROOT_TAG, row_tag=XML_ROW_TAG, options={"compression": "gzip"})
 
 
 def read_xml_union(spark: SparkSession, path: str) -> DataFrame:

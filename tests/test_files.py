@@ -147,3 +147,11 @@ def test_one_csv_file_is_read_by_several_tasks(spark, scratch):
             assert leg.exceptAll(rows).isEmpty()
             assert leg.count() == 3000
             assert (leg.select(F.spark_partition_id()).distinct().count() > 1) == (name == "plain")
+
+
+def test_published_xml_is_smaller_than_its_text(spark, small_tables, scratch):
+    union = trade.with_date_parts(trade_files.trade_rows(spark, small_tables).select(*trade.TRADE_FIELDS))
+    trade_files.publish_xml(union, f"{scratch}/xml")
+    written = spark.read.format("binaryFile").load(f"{scratch}/xml").agg(F.sum("length")).first()[0]
+    assert written < union.agg(F.sum(F.length(F.concat_ws(",", *union.columns)))).first()[0]
+    assert trade_files.read_xml_union(spark, f"{scratch}/xml").exceptAll(union).isEmpty()
