@@ -15,7 +15,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import strip_spaces_tabs, text_part
@@ -121,9 +121,9 @@ def read_legs(spark: SparkSession, legs, paths: dict[str, str], *, large_files:
 
 
 def publish_partitioned(union: DataFrame, path: str, fmt: str = "json",
-                        partitions=PUBLISH_PARTITIONS, mode: str = "overwrite") -> None:
+                        partitions=PUBLISH_PARTITIONS, mode: str = "overwrite", totals=None) -> None:
     """Write the union into ``partitions`` folders, one file per folder."""
-    write_files(union, path, fmt, mode, partition_by=list(partitions))
+    write_files(union, path, fmt, mode, partition_by=list(partitions), totals=totals)
 
 
 def publish_xml(union: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -135,6 +135,15 @@ def read_xml_union(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, "xml", UNION_SCHEMA, row_tag=XML_ROW_TAG)
 
 
+def _leg_counts(legs) -> dict[str, Column]:
+    """Row counts of a union of ``legs``: for each Direction and Measure that a leg takes, and of all rows.
+
+    ``count_if`` would do the same, but costs as much as reading the legs again when it is observed.
+    """
+    counts = {f"{leg.direction}|{leg.measure}": F.count(F.when(_leg_filter(leg), 1)) for leg in legs}
+    return counts | {"rows": F.count(F.lit(1))}
+
+
 def consolidate(spark: SparkSession, rows: DataFrame, config: ConsolidationConfig | None = None,
                 root: str | None = None, *, report_counts: bool = False) -> ConsolidationResult:
     """Route, write, re-read, union and publish trade rows.
@@ -149,10 +158,12 @@ def consolidate(spark: SparkSession, rows: DataFrame, config: ConsolidationConfi
     union = with_date_parts(union_all(*legs.values()))
     publish_path = config.publish_path or f"{root}/published"
     xml_path = (config.xml_path or f"{root}/published_xml") if config.publish_xml else None
+    counted = Observation()
+    totals = (counted, [n.alias(name) for name, n in _leg_counts(config.legs).items()]) if report_counts else None
     # Both publications read the legs once; the returned union stays lazy.
     cached = union.persist(StorageLevel.MEMORY_AND_DISK) if xml_path else union
     try:
-        publish_partitioned(cached, publish_path, config.publish_fmt, config.publish_partitions)
+        publish_partitioned(cached, publish_path, config.publish_fmt, config.publish_partitions, totals=totals)
         if xml_path:
             publish_xml(cached, xml_path)
     finally:
@@ -160,8 +171,11 @@ def consolidate(spark: SparkSession, rows: DataFrame, config: ConsolidationConfi
             cached.unpersist()
     result = ConsolidationResult(union, paths, publish_path, xml_path)
     if report_counts:
-        counts = union.groupBy("Direction", "Measure").count().collect()
-        result.counts = {f"{r['Direction']}|{r['Measure']}": r["count"] for r in counts}
+        counts = dict(counted.get)
+        if counts.pop("rows") > sum(counts.values()):  # a leg appended to older data may hold rows of other kinds
+            grouped = union.groupBy("Direction", "Measure").count().collect()
+            counts = {f"{r['Direction']}|{r['Measure']}": r["count"] for r in grouped}
+        result.counts = {pair: n for pair, n in counts.items() if n}
         log.info("consolidated union rows by Direction|Measure: %s", result.counts)
     return result
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
@@ -124,7 +124,8 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
                 header: bool = False, partition_by: Sequence[str] = (),
                 num_files: int | None = None, markers: bool = False,
                 root_tag: str = "rows", row_tag: str = "row",
-                options: dict[str, str] | None = None) -> None:
+                options: dict[str, str] | None = None,
+                totals: tuple[Observation, Sequence[Column]] | None = None) -> None:
     """Write ``df`` to ``path`` in ``fmt``.
 
     ``num_files`` compacts the output to that many files per folder; the upstream
@@ -134,9 +135,17 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
     while adaptive execution splits a folder that outgrows the advisory
     partition size over several tasks, so one hot folder cannot stall the
     write.
+
+    ``totals`` names aggregates of ``df`` to take while it is written, and the
+    observation that receives them. They are taken behind the rebalancing, in the
+    tasks that write: Spark counts each of these once, even if it had to run again.
     """
     fmt = fmt.lower()
     opts: dict[str, str] = {}
+    if partition_by and num_files is None:
+        df = df.hint("rebalance", *partition_by)
+    if totals:
+        df = df.observe(totals[0], *totals[1])
     if fmt == "csv":
         df = _each_text(df, _mark)
         opts.update(CSV_WRITE_OPTIONS)
@@ -153,8 +162,6 @@ def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", *,
         df = _in_one_task(df)
     elif num_files is not None:
         df = df.repartition(num_files)
-    elif partition_by:
-        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(spark_format(fmt)).mode(mode).options(**opts)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,5 +1,7 @@
 """Write-then-read round trips, folder layout and partition pruning."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +95,45 @@ def test_append_leg_keeps_old_rows(spark, small_tables, scratch):
     assert again == 2 * first
 
 
+def jobs_of(spark, work):
+    """What ``work`` returns, and how many Spark jobs it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, group)
+    try:
+        out = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    return out, len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_union_is_counted_while_it_is_published(spark, small_tables, scratch):
+    """Counts take no jobs of their own, and hold only pairs that have rows."""
+    rows = trade_files.trade_rows(spark, small_tables).limit(50)
+    none = trade_files.Leg("none", "Nowhere", "$", "json")
+    for name, feed in (("all", rows), ("empty", rows.limit(0))):
+        for fmt in ("json", "csv"):
+            config = trade_files.ConsolidationConfig(trade_files.ConsolidationConfig().legs + (none,), publish_fmt=fmt)
+            (_, plain), (got, counted) = (jobs_of(spark, lambda: trade_files.consolidate(
+                spark, feed, config, f"{scratch}/{name}/{fmt}/{report}", report_counts=report)) for report in (False, True))
+            want = got.union.groupBy("Direction", "Measure").count().collect()
+            assert got.counts == {f"{r.Direction}|{r.Measure}": r["count"] for r in want}
+            assert bool(want) == (name == "all") and counted == plain
+
+
+def test_counts_hold_older_rows_of_an_appended_leg(spark, scratch):
+    """Made-up rows: the folder of a leg already holds rows that no leg takes, one without a Direction."""
+    def rows(*pairs):
+        return spark.createDataFrame([(d, m, *[None] * 9) for d, m in pairs], trade_files.string_schema(
+            ("Direction", "Measure", *(c for c in trade.TRADE_FIELDS if c not in ("Direction", "Measure")))))
+
+    leg = trade_files.Leg("exports", "Exports", "$", "json", "append", f"{scratch}/leg")
+    write_files(rows(("Exports", "$"), ("Transit", "$"), (None, "$")), leg.path, "json")
+    result = trade_files.consolidate(spark, rows(("Exports", "$"), ("Imports", "$")), trade_files.ConsolidationConfig((leg,)),
+                                     f"{scratch}/out", report_counts=True)
+    assert result.counts == {"Exports|$": 2, "Transit|$": 1, "None|$": 1}
+
+
 def test_formats_do_not_change_rows(spark, small_tables, scratch):
     rows = trade_files.trade_rows(spark, small_tables)
     swapped = tuple(trade_files.Leg(leg.name, leg.direction, leg.measure, fmt)
